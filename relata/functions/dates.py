@@ -22,7 +22,7 @@ def parse_long_date(c: str | Column) -> Column:
     other shapes (ISO text, empty text) and NULL give NULL.
     """
     text = normalize_spaces(F.col(c) if isinstance(c, str) else c)
-    return F.when(text.rlike(LONG_DATE_SHAPE), F.try_to_date(text, F.lit(LONG_DATE_PATTERN)))
+    return F.when(text.rlike(LONG_DATE_SHAPE), F.try_to_date(text, LONG_DATE_PATTERN))
 
 
 def iso_date_text(d: Column) -> Column:
