@@ -37,8 +37,7 @@ def row_fingerprint(df: DataFrame) -> Column:
     """A 64-bit hash of a whole row that tells NULL apart from every value and
     keeps the position of each NULL (a plain row hash skips NULL fields)."""
     cols = [F.col(c) for c in df.columns]
-    null_mask = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    return F.xxhash64(null_mask, *cols)
+    return F.xxhash64(*cols, *[c.isNull() for c in cols])
 
 
 def approx_distinct_rows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
