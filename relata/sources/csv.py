@@ -58,4 +58,5 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
        .option("header", "true").option("quote", '"').option("escape", '"')
        .option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
