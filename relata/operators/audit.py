@@ -47,7 +47,7 @@ def approx_distinct_rows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     No shuffle of the rows: each task builds a fixed-size sketch of row
     fingerprints.  The estimate never exceeds the exact row count.
     """
-    return (df.agg(F.count(F.lit(1)).alias("rows"),
-                   F.approx_count_distinct(row_fingerprint(df), rsd).alias("_est"))
+    return (df.select(row_fingerprint(df).alias("_fp"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("_fp", rsd).alias("_est"))
               .select(F.col("rows").cast("bigint"),
                       F.least(F.col("_est"), F.col("rows")).cast("bigint").alias("approx_distinct_rows")))

@@ -33,6 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
