@@ -61,33 +61,43 @@ def check_table(df: DataFrame, spec: TableConstraints,
 def load_constrained(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Load the sales tables parents first under their constraints.
 
-    Writes ``accepted/<table>`` (the clean rows, one per collapsed row) and
-    ``rejected/<table>`` (the table's columns plus ``reason`` and ``rows``, the
-    number of input rows the entry stands for) under ``out_dir``.  Returns one
-    row per table: ``table_name, loaded_rows, rejected_rows``; the two counts
-    add up to the input row count.
+    Each table is written once to ``<out_dir>/<table>``, partitioned by
+    ``status``: ``status=accepted`` holds the clean rows (one per collapsed row),
+    ``status=rejected`` holds the quarantined rows with their ``reason``.  The
+    ``rows`` column counts the input rows an entry stands for, so extra copies
+    of an accepted row appear once as a ``duplicate_row`` rejection.  Children
+    are checked against the accepted rows of their parents as written, which
+    also cuts the lineage between tables.
+
+    Returns one row per table: ``table_name, loaded_rows, rejected_rows``; the
+    two counts add up to the input row count.
     """
     accepted: dict[str, DataFrame] = {}
     counts = []
     for spec in SALES_CONSTRAINTS:
         df = tables[spec.name]
         cols = df.columns
-        staged = write_staged(check_table(df, spec, accepted), f"{out_dir}/_staging", spec.name)
-        ok = overwrite(staged.where(F.col("reason").isNull()).select(*cols),
-                       f"{out_dir}/accepted/{spec.name}")
-        accepted_row = F.col("reason").isNull()
-        rejected = (staged.where(F.col("reason").isNotNull())
-                          .select(*cols, "reason", F.col("_copies").alias("rows"))
-                    .unionByName(staged.where(F.col("reason").isNull() & (F.col("_copies") > 1))
-                                       .select(*cols, F.lit(DUPLICATE_ROW).alias("reason"),
-                                               (F.col("_copies") - 1).alias("rows"))))
-        overwrite(rejected, f"{out_dir}/rejected/{spec.name}")
-        accepted[spec.name] = ok
-        counts.append(staged.agg(
+        checked = check_table(df, spec, accepted)
+        entry = F.struct(
+            F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+            F.col("reason"),
+            F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.col("_copies")).cast("bigint").alias("rows"))
+        extra_copies = F.when(
+            F.col("reason").isNull() & (F.col("_copies") > 1),
+            F.struct(F.lit("rejected").alias("status"), F.lit(DUPLICATE_ROW).alias("reason"),
+                     (F.col("_copies") - 1).cast("bigint").alias("rows")))
+        outcomes = (checked.select(*cols, F.explode(F.array_compact(F.array(entry, extra_copies))).alias("_o"))
+                           .select(*cols, "_o.reason", "_o.rows", "_o.status"))
+        path = f"{out_dir}/{spec.name}"
+        outcomes.write.mode("overwrite").partitionBy("status").parquet(path)
+        written = df.sparkSession.read.schema(outcomes.schema).parquet(path)
+        accepted[spec.name] = written.where(F.col("status") == "accepted").select(*cols)
+        counts.append(written.agg(
             F.lit(spec.name).alias("table_name"),
-            F.count_if(accepted_row).alias("loaded_rows"),
-            F.coalesce(F.sum(F.when(accepted_row, F.col("_copies") - 1).otherwise(F.col("_copies"))),
-                       F.lit(0)).cast("bigint").alias("rejected_rows")))
+            F.coalesce(F.sum(F.when(F.col("status") == "accepted", F.col("rows"))), F.lit(0))
+             .cast("bigint").alias("loaded_rows"),
+            F.coalesce(F.sum(F.when(F.col("status") == "rejected", F.col("rows"))), F.lit(0))
+             .cast("bigint").alias("rejected_rows")))
     return reduce(DataFrame.unionByName, counts)
 
 

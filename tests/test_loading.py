@@ -55,7 +55,8 @@ def test_rejection_cascades_to_children(spark, tmp_dir):
     assert counts["buyer"] == (1, 4)
     assert counts["order_header"] == (1, 2)
     assert counts["orderdetail"] == (1, 1)
-    reasons = {r.reason for r in spark.read.parquet(f"{tmp_dir}/rejected/buyer").collect()}
+    rejected = spark.read.parquet(f"{tmp_dir}/buyer").where("status = 'rejected'")
+    reasons = {r.reason for r in rejected.collect()}
     assert reasons == {"duplicate_key", "duplicate_row", "null_required"}
     for name, (loaded, rejected) in counts.items():
         assert loaded + rejected == tables[name].count()
