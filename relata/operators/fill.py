@@ -31,7 +31,8 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
 
 
 def peer_value_conflicts(df: DataFrame, key: str, column: str, count_name: str) -> DataFrame:
-    """Keys whose rows hold two or more distinct non-NULL values of ``column``."""
+    """Keys whose rows hold two or more distinct non-NULL values of ``column``
+    (NULL keys form one group, as in SQL ``GROUP BY``)."""
     return (df.where(F.col(column).isNotNull()).select(key, column).distinct()
               .groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
               .where(F.col(count_name) >= 2))
