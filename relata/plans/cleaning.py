@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.dates import iso_date_text, parse_long_date
+from relata.functions.numeric import parse_amount
 from relata.functions.text import field
 from relata.operators.dedup import keep_first
 from relata.operators.fill import fill_from_peers, peer_value_conflicts
@@ -85,6 +86,22 @@ def deduplicate_sales(df: DataFrame) -> DataFrame:
     return keep_first(df, SALE_KEY, ["uniqueid"])
 
 
+def parse_sale_prices(df: DataFrame) -> DataFrame:
+    """``uniqueid``, the raw ``saleprice`` text and ``sale_price``, its whole-dollar
+    value (NULL when the text is not a plain or comma-grouped amount)."""
+    return df.select("uniqueid", "saleprice", parse_amount(F.col("saleprice")).alias("sale_price"))
+
+
+def split_owner_addresses(df: DataFrame) -> DataFrame:
+    """Append ``ownersplitaddress``, ``ownersplitcity`` and ``ownersplitstate``: fields
+    1-3 of ``owneraddress`` cut at comma-space, untrimmed, empty past the end."""
+    return df.withColumns({
+        "ownersplitaddress": field("owneraddress", ADDRESS_DELIMITER, 1),
+        "ownersplitcity": field("owneraddress", ADDRESS_DELIMITER, 2),
+        "ownersplitstate": field("owneraddress", ADDRESS_DELIMITER, 3),
+    })
+
+
 def parcel_sales(df: DataFrame, parcel: str = DEFAULT_PARCEL) -> DataFrame:
     return df.where(F.col("parcelid") == F.lit(parcel))
 
@@ -166,6 +183,19 @@ def clean_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate_sales(_sales(spark, data_dir))
 
 
+def clean_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _sales(spark, data_dir)
+    out = work_dir(spark, "clean_sale_price")
+    parsed = parse_sale_prices(raw)
+    (parsed.where(F.col("saleprice").isNotNull() & F.col("sale_price").isNull())
+           .write.mode("overwrite").parquet(f"{out}/quarantine_saleprice"))
+    return parsed
+
+
+def clean_split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_owner_addresses(_sales(spark, data_dir))
+
+
 def parcel_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcel_sales(_sales(spark, data_dir))
 
@@ -258,3 +288,18 @@ CLEAN_PROPERTY_SALES_SQL = _DEDUP_TEMPLATE.format(
     cols=_COLS + ", propertysplitaddress, propertysplitcity",
     rest=_ALL_REST + ", propertysplitaddress NULLS FIRST, propertysplitcity NULLS FIRST",
     source=_CLEAN_SOURCE)
+
+SALE_PRICE_SQL = r"""
+SELECT uniqueid, saleprice,
+       CASE WHEN regexp_full_match(trim(saleprice, ' '), '\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)')
+            THEN TRY_CAST(regexp_replace(trim(saleprice, ' '), '[$,]', '', 'g') AS BIGINT) END AS sale_price
+FROM property_sales
+"""
+
+SPLIT_OWNER_ADDRESS_SQL = f"""
+SELECT {_COLS},
+       split_part(owneraddress, ', ', 1) AS ownersplitaddress,
+       split_part(owneraddress, ', ', 2) AS ownersplitcity,
+       split_part(owneraddress, ', ', 3) AS ownersplitstate
+FROM property_sales
+"""

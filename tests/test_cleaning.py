@@ -20,6 +20,8 @@ CASES = [
     (cleaning.parcel_sales_lookup, cleaning.PARCEL_LOOKUP_SQL),
     (cleaning.clean_address_conflicts, cleaning.ADDRESS_CONFLICTS_SQL),
     (cleaning.clean_property_sales, cleaning.CLEAN_PROPERTY_SALES_SQL),
+    (cleaning.clean_sale_price, cleaning.SALE_PRICE_SQL),
+    (cleaning.clean_split_owner_address, cleaning.SPLIT_OWNER_ADDRESS_SQL),
 ]
 
 
@@ -104,3 +106,10 @@ def test_failed_clean_leaves_stored_table_unchanged(spark, tmp_dir):
         cleaning.clean_stored_sales(spark, target, out)
     assert [r.uniqueid for r in spark.read.parquet(target).collect()] == ["1"]
     assert len(spark.read.parquet(target).columns) == 19
+
+
+def test_sale_prices(spark):
+    prices = ["123456", "$123,456", " 1,000 ", "$1,2,3", "12.5", "", None, "$"]
+    df = frame(spark, [sale(str(i)).asDict() | {"saleprice": p} for i, p in enumerate(prices)])
+    got = {r.uniqueid: r.sale_price for r in cleaning.parse_sale_prices(df).collect()}
+    assert [got[str(i)] for i in range(len(prices))] == [123456, 123456, 1000, None, None, None, None, None]
