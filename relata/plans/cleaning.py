@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from relata.functions.dates import iso_date_text, parse_long_date
 from relata.functions.numeric import parse_amount
 from relata.functions.text import field
+from relata.operators.columns import update_column
 from relata.operators.dedup import keep_first
 from relata.operators.fill import fill_from_peers, peer_value_conflicts
 from relata.schemas import PROPERTY_SALES_COLUMNS
@@ -46,7 +47,7 @@ DEFAULT_PARCEL = "110 03 0A 061.00"
 def standardize_sale_dates(df: DataFrame, column: str = "saledate") -> DataFrame:
     """Rewrite ``column`` as ISO ``yyyy-MM-dd`` text; values that are not a real
     long-form date become NULL.  The column stays text and keeps its position."""
-    return df.withColumn(column, iso_date_text(parse_long_date(column)))
+    return update_column(df, column, iso_date_text(parse_long_date(column)))
 
 
 def unparsed_sale_dates(df: DataFrame, column: str = "saledate") -> DataFrame:
@@ -77,7 +78,7 @@ def recode_vacant_flag(df: DataFrame, column: str = "soldasvacant") -> DataFrame
     expr = F.col(column)
     for code, label in reversed(list(VACANT_CODES.items())):
         expr = F.when(F.col(column) == F.lit(code), F.lit(label)).otherwise(expr)
-    return df.withColumn(column, expr)
+    return update_column(df, column, expr)
 
 
 def deduplicate_sales(df: DataFrame) -> DataFrame:

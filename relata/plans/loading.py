@@ -20,8 +20,11 @@ from relata.functions.text import over_width
 from relata.operators.audit import row_audit
 from relata.operators.joins import bounded_broadcast
 from relata.plans.checks import CATALOGUE_TABLES
-from relata.schemas import NAME_WIDTH, PROPERTY_SALES, SALES_CONSTRAINTS, SCHEMAS, TableConstraints
+from relata.schemas import (
+    NAME_WIDTH, PROPERTY_SALES, SALES_CONSTRAINTS, SALES_TABLES, SCHEMAS, TableConstraints,
+)
 from relata.session import checkpoint_root, work_dir
+from relata.sources.csv import load_csv
 from relata.sources.sinks import overwrite, write_staged
 from relata.sources.tables import read_table
 
@@ -101,6 +104,17 @@ def load_constrained(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def load_related_csv(spark: SparkSession, paths: dict[str, str], out_dir: str,
+                     multiline: bool = True) -> DataFrame:
+    """Load the sales tables from headed CSV files (``paths`` maps table name to
+    files) by position into their declared schemas, then apply
+    :func:`load_constrained`.  A malformed file fails the whole load before any
+    table is written."""
+    staged = {name: load_csv(spark, paths[name], SCHEMAS[name], f"{out_dir}/_csv", multiline)
+              for name in SALES_TABLES}
+    return load_constrained(staged, out_dir)
+
+
 def load_typed(sources: dict[str, DataFrame], targets: dict[str, str], staging_root: str
                ) -> dict[str, DataFrame]:
     """Write each source to its target, all or nothing.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.text import over_width, trimmed_field
 from relata.operators.audit import row_audit
+from relata.operators.columns import drop_columns
 from relata.operators.quality import candidate_key_report, dependency_violations
 from relata.session import work_dir
 from relata.sources.sinks import overwrite
@@ -42,7 +43,7 @@ def split_name(df: DataFrame) -> DataFrame:
     tokens are dropped; NULL stays NULL."""
     return (df.withColumns({"customer_name": trimmed_field("customername", NAME_DELIMITER, 1),
                             "customer_surname": trimmed_field("customername", NAME_DELIMITER, 2)})
-              .drop("customername"))
+              .transform(lambda d: drop_columns(d, "customername")))
 
 
 def customers(split: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_staged(df: DataFrame, staging_root: str, name: str = "staged") -> DataFrame:
@@ -45,3 +46,25 @@ def replace_contents(df: DataFrame, target: str, staging_root: str) -> DataFrame
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def create_table(df: DataFrame, target: str) -> DataFrame:
+    """Persist ``df`` as a new Parquet table at ``target``; fails if it already exists."""
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def append_rows(df: DataFrame, target: str) -> DataFrame:
+    """Append ``df``'s rows to the table at ``target``, binding columns by position.
+
+    The column count must match, and values are cast to the target's types.
+    Under ANSI mode an impossible cast fails the append, and the write commits
+    no files from a failed job.
+    """
+    existing = df.sparkSession.read.parquet(target)
+    if len(df.columns) != len(existing.columns):
+        raise ValueError(f"{len(df.columns)} columns given, the table has {len(existing.columns)}")
+    aligned = df.select(*[F.col(src).cast(field.dataType).alias(field.name)
+                          for src, field in zip(df.columns, existing.schema.fields)])
+    aligned.write.mode("append").parquet(target)
+    return df.sparkSession.read.schema(existing.schema).parquet(target)

@@ -118,3 +118,42 @@ def test_csv_round_trip(spark, tmp_dir):
     write_csv(df, f"{tmp_dir}/csv")
     back = load_csv(spark, f"{tmp_dir}/csv", PROPERTY_SALES, f"{tmp_dir}/staging")
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_related_csv_load(spark, tmp_dir):
+    import datetime as dt
+    from decimal import Decimal
+    tables = {
+        "category": [(1, "c", Decimal("5"))], "branch": [(1, "b")], "salesrep": [(1, "r", 1)],
+        "buyer": [(1, "ann"), (2, "bo")], "product": [(1, "p", 1, Decimal("2.50")), (2, "q", 7, Decimal("1"))],
+        "order_header": [(1, dt.date(2014, 1, 2), 1, None), (2, dt.date(2014, 1, 3), 3, 1)],
+        "orderdetail": [(1, 1, 1, None, 2), (2, 2, 1, Decimal("0.5"), 1), (3, 1, 2, None, 1)],
+    }
+    paths = {}
+    for name, rows in tables.items():
+        paths[name] = f"{tmp_dir}/csv/{name}"
+        write_csv(spark.createDataFrame(rows, SCHEMAS[name]), paths[name])
+    counts = {r.table_name: (r.loaded_rows, r.rejected_rows)
+              for r in loading.load_related_csv(spark, paths, f"{tmp_dir}/out").collect()}
+    assert counts == {"category": (1, 0), "branch": (1, 0), "salesrep": (1, 0), "buyer": (2, 0),
+                      "product": (1, 1), "order_header": (1, 1), "orderdetail": (1, 2)}
+
+
+def test_create_append_and_column_steps(spark, tmp_dir):
+    from pyspark.sql import types as T
+
+    from relata.operators.columns import add_columns, drop_columns, update_column
+    from relata.sources.sinks import append_rows, create_table
+    df = spark.createDataFrame([(1, "a")], "id int, name string")
+    target = f"{tmp_dir}/t"
+    create_table(df, target)
+    with pytest.raises(Exception):
+        create_table(df, target)
+    out = append_rows(spark.createDataFrame([(2, "b")], "x int, y string"), target)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError):
+        drop_columns(df, "nope")
+    wider = add_columns(df, {"score": T.DoubleType()})
+    assert wider.dtypes[-1] == ("score", "double")
+    updated = update_column(wider, "id", F.col("id") * 2.5)
+    assert updated.columns == wider.columns and dict(updated.dtypes)["id"] == "int"
