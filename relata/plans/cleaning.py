@@ -16,8 +16,6 @@ kept row map-side), so the job shuffles the full table once.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,6 @@ from relata.session import work_dir
 from relata.sources.sinks import overwrite, replace_contents
 from relata.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 #: Columns that identify one sale when deduplicating.
 SALE_KEY = ["parcelid", "propertyaddress", "saledate", "saleprice", "legalreference"]
 #: Delimiter between street and city in an address.

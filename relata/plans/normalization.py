@@ -10,8 +10,6 @@ variant, and the dependency checks report such keys instead of resolving them.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,6 @@ from relata.session import work_dir
 from relata.sources.sinks import overwrite
 from relata.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 CUSTOMER_ATTRIBUTES = ["customername", "shipping_state", "loyalty_discount"]
 CUSTOMER_COLUMNS = ["customerid", "customer_name", "customer_surname", "shipping_state",
                     "loyalty_discount"]
