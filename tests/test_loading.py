@@ -157,3 +157,13 @@ def test_create_append_and_column_steps(spark, tmp_dir):
     assert wider.dtypes[-1] == ("score", "double")
     updated = update_column(wider, "id", F.col("id") * 2.5)
     assert updated.columns == wider.columns and dict(updated.dtypes)["id"] == "int"
+
+
+def test_staged_rows_survive_replacing_their_source(spark, tmp_dir):
+    from relata.sources.sinks import overwrite, write_staged
+    source = f"{tmp_dir}/source"
+    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(source)
+    staged = write_staged(spark.read.parquet(source).where("x > 1"), f"{tmp_dir}/staging")
+    overwrite(spark.createDataFrame([], "x int"), source)
+    assert [r.x for r in staged.collect()] == [2]
+    assert spark.read.parquet(source).count() == 0
