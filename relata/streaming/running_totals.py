@@ -3,15 +3,16 @@
 Each micro-batch (both streams unioned, tagged by kind) is processed in
 ``foreachBatch``:
 
-1. The batch's rows are appended to a row store under ``rows/batch=<id>``,
-   partitioned by month.  A replayed batch overwrites its own folder, so the
-   store never doubles a row.
+1. The batch's rows are appended to a row store under
+   ``rows/month=<m>/batch=<id>``.  A replayed batch overwrites exactly its own
+   folders, so the store never doubles a row.
 2. ``m0``, the earliest month the batch touches, bounds what can change: the
    per-day pair totals and running totals of months before ``m0`` stay valid.
-3. From the store (months >= m0 only, pruned by partition), the case rows of
-   countries are paired with vaccination rows of the same location and date,
-   per-day totals are recomputed, and the running total is the carried-in sum
-   of earlier months plus a window over the recomputed days.
+3. Only the row-store months that can change are listed and read: the batch's
+   own months and the later months that already hold pairs.  There the case
+   rows of countries are paired with vaccination rows of the same location and
+   date, per-day totals are recomputed, and the running total is the
+   carried-in sum of earlier months plus a window over the recomputed days.
 4. The recomputed months of the daily-total table and of the result table are
    staged and then replaced by dynamic partition overwrite.
 
@@ -105,25 +106,34 @@ class VaccinationTotals:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _replace_months(batch.withColumn("month", _month()), f"{self.rows_dir}/batch={batch_id}")
-        stored = spark.read.parquet(f"{self.rows_dir}/batch={batch_id}")
-        first = stored.agg(F.min("month").alias("m0")).first()
-        if first is None or first["m0"] is None:
+        rows = batch.withColumn("month", _month()).withColumn("batch", F.lit(batch_id))
+        batch_months = {r["month"] for r in rows.select("month").distinct().collect()}
+        if not batch_months:
             return
-        m0 = first["m0"]
-
-        recent = spark.read.parquet(self.rows_dir).where(F.col("month") >= F.lit(m0))
-        d = recent.where(F.col("kind") == "d").select("continent", "location", "date", "population", "month")
-        v = recent.where(F.col("kind") == "v").select("location", "date", "new_vaccinations")
-        pairs = write_staged(d.join(v, ["location", "date"]), self.staging_dir, f"pairs-{batch_id}")
-        daily = pairs.groupBy("location", "date", "month").agg(F.sum("new_vaccinations").alias("step"))
+        m0 = min(batch_months)
+        # Month-first layout: a replayed batch replaces exactly its own folders.
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month", "batch").parquet(self.rows_dir))
 
         previous = _read_if_present(spark, self.daily_dir)
+        later_months = set()
         if previous is not None:
+            later_months = {r["month"] for r in previous.where(F.col("month") >= F.lit(m0))
+                            .select("month").distinct().collect()}
             carried = (previous.where(F.col("month") < F.lit(m0))
                        .groupBy("location").agg(F.sum("step").alias("carried")))
         else:
             carried = spark.createDataFrame([], "location string, carried double")
+
+        # Only the month folders that can change are listed and read.
+        months = ",".join(f"month={m.isoformat()}" for m in sorted(batch_months | later_months))
+        recent = (spark.read.option("basePath", self.rows_dir)
+                  .parquet(f"{self.rows_dir}/{{{months}}}"))
+        d = recent.where(F.col("kind") == "d").select("continent", "location", "date", "population", "month")
+        v = recent.where(F.col("kind") == "v").select("location", "date", "new_vaccinations")
+        pairs = write_staged(d.join(v, ["location", "date"]), self.staging_dir, f"pairs-{batch_id}")
+        daily = pairs.groupBy("location", "date", "month").agg(F.sum("new_vaccinations").alias("step"))
+
         w = (Window.partitionBy("location").orderBy("date")
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         running = (daily.select("location", "date", F.sum("step").over(w).alias("_run"))
