@@ -52,3 +52,18 @@ def test_bounded_broadcast_only_below_bound(spark, capsys):
     bounded_broadcast(small, max_rows=50).join(spark.range(1000), "id").explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
     assert bounded_broadcast(big, max_rows=50) is big
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+    rows = [("k%d" % (i % 5), i % 7, None if i % 4 == 0 else "v%d" % (i % 3), float(i % 11)) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, t int, v string, x double")
+
+    def run(frame):
+        return (
+            sorted(repr(tuple(r)) for r in keep_first(frame, ["k", "t"], ["v"]).collect()),
+            sorted(repr(tuple(r)) for r in fill_from_peers(frame, "k", "v").collect()),
+            sorted(repr(tuple(r)) for r in running_total(frame, ["k"], "t", "x", "s").collect()),
+        )
+
+    assert run(df.repartition(1)) == run(df.repartition(7, F.col("t"))) == run(df.repartition(3))
