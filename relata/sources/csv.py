@@ -1,4 +1,4 @@
-"""CSV in and out, with PostgreSQL-style ``COPY ... CSV HEADER`` conventions.
+"""CSV in and out, with the conventions of headed CSV exports (RFC 4180 quoting).
 
 Fields bind to the declared schema by position (the header line is skipped,
 not matched), quotes are doubled inside quoted fields, quoted fields may hold
