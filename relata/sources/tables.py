@@ -23,3 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register each raw table in ``data_dir`` as a temporary view of the same name,
+    read with its declared schema, so the tables can be queried with Spark SQL."""
+    registered = []
+    for name in names or list(SCHEMAS):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

@@ -34,6 +34,7 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
 T0 = dt.datetime(2021, 3, 1, 9, 0, 0)
 
 
+# Customer names, ids and items below are made up for the tests.
 def tx(tid, name, cid="C1", state="S", item="I1", desc="d", price=1.5, disc=0.1):
     return (tid, T0, cid, name, state, item, desc, price, disc)
 
