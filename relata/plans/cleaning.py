@@ -16,7 +16,7 @@ kept row map-side), so the job shuffles the full table once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.dates import iso_date_text, parse_long_date
@@ -27,7 +27,7 @@ from relata.operators.dedup import keep_first
 from relata.operators.fill import fill_from_peers, peer_value_conflicts
 from relata.schemas import PROPERTY_SALES_COLUMNS
 from relata.session import work_dir
-from relata.sources.sinks import overwrite, replace_contents
+from relata.sources.sinks import overwrite, replace_contents, write_staged
 from relata.sources.tables import read_table
 
 #: Columns that identify one sale when deduplicating.
@@ -99,6 +99,44 @@ def split_owner_addresses(df: DataFrame) -> DataFrame:
     })
 
 
+#: Typed form of the cleaned text columns: whole amounts (dollar signs and
+#: thousands commas allowed), decimals and small counts.
+AMOUNT_COLUMNS = ["saleprice", "landvalue", "buildingvalue", "totalvalue"]
+DECIMAL_COLUMNS = ["acreage"]
+COUNT_COLUMNS = ["yearbuilt", "bedrooms", "fullbath", "halfbath"]
+DECIMAL_SHAPE = r"^[0-9]+(\.[0-9]+)?$"
+COUNT_SHAPE = r"^[0-9]+$"
+
+
+def typed_value(name: str) -> Column:
+    """The typed value of a cleaned text column (NULL when the text does not fit)."""
+    text = F.trim(F.col(name))
+    if name in AMOUNT_COLUMNS:
+        return parse_amount(F.col(name))
+    if name in DECIMAL_COLUMNS:
+        return F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("double"))
+    if name in COUNT_COLUMNS:
+        return F.when(text.rlike(COUNT_SHAPE), text.try_cast("int"))
+    if name == "saledate":
+        return F.to_date(F.col(name), "yyyy-MM-dd")
+    return F.col(name)
+
+
+def type_property_sales(cleaned: DataFrame) -> DataFrame:
+    """Convert the cleaned text columns to numbers and a date, keeping column order."""
+    return cleaned.select(*[typed_value(c).alias(c) for c in cleaned.columns])
+
+
+def untyped_values(cleaned: DataFrame) -> DataFrame:
+    """Rows with a non-NULL text value that does not convert: ``uniqueid`` and the
+    names of the failing columns."""
+    checked = [c for c in cleaned.columns if c in AMOUNT_COLUMNS + DECIMAL_COLUMNS + COUNT_COLUMNS]
+    failing = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & typed_value(c).isNull(), F.lit(c)) for c in checked]))
+    return (cleaned.select("uniqueid", failing.alias("failed_columns"))
+                   .where(F.size("failed_columns") > 0))
+
+
 def parcel_sales(df: DataFrame, parcel: str = DEFAULT_PARCEL) -> DataFrame:
     return df.where(F.col("parcelid") == F.lit(parcel))
 
@@ -193,6 +231,15 @@ def clean_split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_owner_addresses(_sales(spark, data_dir))
 
 
+def clean_typed_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales with typed columns; unconvertible values are quarantined."""
+    cleaned = clean(_sales(spark, data_dir))
+    out = work_dir(spark, "clean_typed_property_sales")
+    staged = write_staged(cleaned, out, "cleaned")
+    untyped_values(staged).write.mode("overwrite").parquet(f"{out}/quarantine_values")
+    return type_property_sales(staged)
+
+
 def parcel_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcel_sales(_sales(spark, data_dir))
 
@@ -300,3 +347,18 @@ SELECT {_COLS},
        split_part(owneraddress, ', ', 3) AS ownersplitstate
 FROM property_sales
 """
+
+_TYPED = {
+    **{c: f"CASE WHEN regexp_full_match(trim({c}, ' '), '\\$?([0-9]+|[0-9]{{1,3}}(,[0-9]{{3}})+)') "
+          f"THEN TRY_CAST(regexp_replace(trim({c}, ' '), '[$,]', '', 'g') AS BIGINT) END" for c in AMOUNT_COLUMNS},
+    **{c: f"CASE WHEN regexp_full_match(trim({c}, ' '), '[0-9]+(\\.[0-9]+)?') "
+          f"THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END" for c in DECIMAL_COLUMNS},
+    **{c: f"CASE WHEN regexp_full_match(trim({c}, ' '), '[0-9]+') "
+          f"THEN TRY_CAST(trim({c}, ' ') AS INTEGER) END" for c in COUNT_COLUMNS},
+    "saledate": "CAST(saledate AS DATE)",
+}
+
+TYPED_PROPERTY_SALES_SQL = "SELECT " + ", ".join(
+    f"{_TYPED[c]} AS {c}" if c in _TYPED else c
+    for c in PROPERTY_SALES_COLUMNS + ["propertysplitaddress", "propertysplitcity"]
+) + f" FROM ({CLEAN_PROPERTY_SALES_SQL})"

@@ -22,6 +22,7 @@ CASES = [
     (cleaning.clean_property_sales, cleaning.CLEAN_PROPERTY_SALES_SQL),
     (cleaning.clean_sale_price, cleaning.SALE_PRICE_SQL),
     (cleaning.clean_split_owner_address, cleaning.SPLIT_OWNER_ADDRESS_SQL),
+    (cleaning.clean_typed_property_sales, cleaning.TYPED_PROPERTY_SALES_SQL),
 ]
 
 
@@ -113,3 +114,15 @@ def test_sale_prices(spark):
     df = frame(spark, [sale(str(i)).asDict() | {"saleprice": p} for i, p in enumerate(prices)])
     got = {r.uniqueid: r.sale_price for r in cleaning.parse_sale_prices(df).collect()}
     assert [got[str(i)] for i in range(len(prices))] == [123456, 123456, 1000, None, None, None, None, None]
+
+
+def test_typed_values_and_quarantine(spark):
+    rows = [sale("1", date="March 7, 2019", acreage="0.5", bedrooms="3", landvalue="$1,000"),
+            sale("2", date="2019-03-07", acreage="half", bedrooms="3.5", landvalue="12")]
+    cleaned = cleaning.clean(frame(spark, rows))
+    typed = {r.uniqueid: r for r in cleaning.type_property_sales(cleaned).collect()}
+    assert typed["1"].acreage == 0.5 and typed["1"].bedrooms == 3 and typed["1"].landvalue == 1000
+    assert str(typed["1"].saledate) == "2019-03-07" and typed["2"].saledate is None
+    assert typed["2"].acreage is None and typed["2"].bedrooms is None
+    bad = {r.uniqueid: sorted(r.failed_columns) for r in cleaning.untyped_values(cleaned).collect()}
+    assert bad == {"2": ["acreage", "bedrooms"]}
