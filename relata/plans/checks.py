@@ -66,24 +66,24 @@ def name_length_violations(tables: dict[str, DataFrame], width: int = NAME_WIDTH
         for c in SALES_CONSTRAINTS for name in c.names])
 
 
-def read_sales_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _sales_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {c.name: read_table(spark, data_dir, c.name) for c in SALES_CONSTRAINTS}
 
 
 def sales_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return primary_key_violations(read_sales_tables(spark, data_dir))
+    return primary_key_violations(_sales_tables(spark, data_dir))
 
 
 def sales_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return foreign_key_violations(read_sales_tables(spark, data_dir))
+    return foreign_key_violations(_sales_tables(spark, data_dir))
 
 
 def sales_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return not_null_report(read_sales_tables(spark, data_dir))
+    return not_null_report(_sales_tables(spark, data_dir))
 
 
 def sales_name_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return name_length_violations(read_sales_tables(spark, data_dir))
+    return name_length_violations(_sales_tables(spark, data_dir))
 
 
 # Reference SQL (DuckDB), generated from the declared constraints.
