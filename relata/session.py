@@ -16,9 +16,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (coalescing and skew-join
-#: splitting at runtime), UTC session time and ANSI arithmetic.
+#: splitting at runtime), UTC session time and ANSI arithmetic.  Broadcasts
+#: are decided on measured sizes only: the static, estimate-based broadcast is
+#: off, adaptive execution broadcasts a side once its shuffle output is known
+#: to be small, and fixed catalogues are broadcast after a row-count check.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
