@@ -18,7 +18,7 @@ from relata.operators.audit import row_audit
 from relata.operators.columns import drop_columns
 from relata.operators.quality import candidate_key_report, dependency_violations
 from relata.session import work_dir
-from relata.sources.sinks import overwrite
+from relata.sources.sinks import overwrite, write_staged
 from relata.sources.tables import read_table
 
 CUSTOMER_ATTRIBUTES = ["customername", "shipping_state", "loyalty_discount"]
@@ -106,22 +106,32 @@ def lossless_join_check(df: DataFrame) -> DataFrame:
 def normalize(df: DataFrame, out_dir: str) -> DataFrame:
     """Write the customer, item and fact tables under ``out_dir``; report their sizes.
 
-    Also writes the input audit and the keys whose attributes conflict.  The
-    three tables are written from the same scan plan; each write reads only the
-    columns it needs.
+    Also writes the input audit (rows against unique rows) and the customer
+    ids and items whose attributes conflict.  The full log is shuffled three
+    times: for the audit, for the distinct customer attribute rows and for the
+    items.  The customer dimension and the customer conflicts both derive from
+    the staged attribute rows, and the item conflicts from the written item
+    table, since both are far smaller than the log.
     """
+    spark = df.sparkSession
     row_audit(df).write.mode("overwrite").parquet(f"{out_dir}/input_audit")
-    dependency_violations(df, ["customerid"], CUSTOMER_ATTRIBUTES).write.mode("overwrite") \
-        .parquet(f"{out_dir}/customer_conflicts")
-    dependency_violations(df, ["item"], ["description", "retail_price"]).write.mode("overwrite") \
-        .parquet(f"{out_dir}/item_conflicts")
+    attributes = write_staged(df.select("customerid", *CUSTOMER_ATTRIBUTES).distinct(),
+                              f"{out_dir}/_staging", "customer_attributes")
+    (attributes.groupBy("customerid").agg(F.count(F.lit(1)).alias("variants"))
+               .where(F.col("variants") > 1)
+               .write.mode("overwrite").parquet(f"{out_dir}/customer_conflicts"))
     written = {
-        "customers": overwrite(customers(split_name(df)), f"{out_dir}/customers"),
+        "customers": overwrite(customers(split_name(attributes)), f"{out_dir}/customers"),
         "items": overwrite(items(df), f"{out_dir}/items"),
         "transactions": overwrite(fact(df), f"{out_dir}/transactions"),
     }
-    frames = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-              for name, t in written.items()]
+    (written["items"].groupBy("item").agg(F.count(F.lit(1)).alias("variants"))
+                     .where(F.col("variants") > 1)
+                     .write.mode("overwrite").parquet(f"{out_dir}/item_conflicts"))
+    frames = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows")
+              for name, path in [("customers", f"{out_dir}/customers"), ("items", f"{out_dir}/items"),
+                                 ("transactions", f"{out_dir}/transactions")]]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
