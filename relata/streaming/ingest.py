@@ -9,8 +9,6 @@ the table exactly once, repeats in the input stay repeated.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,17 +17,15 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path`` with a declared schema (never inferred).
 
-    ``path`` is a folder that receives files, or a single file; a single file is
-    read through an exact-match glob, since the file source lists folders.
+    ``path`` is a folder that receives files, or a single file.  It is read
+    through an exact-match glob under its parent folder, which serves both cases
+    on any file system without inspecting it first.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path.removeprefix("file:")
-    if os.path.isfile(local):
-        parent, name = os.path.split(path.rstrip("/"))
-        return reader.option("basePath", parent).parquet(f"{parent}/{{{name}}}")
-    return reader.parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("basePath", parent or "/").parquet(f"{parent}/{{{name}}}")
 
 
 def ingest(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
