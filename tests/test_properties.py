@@ -83,3 +83,67 @@ def test_fields(spark, values):
 
     expected = [(part(v, 1), part(v, 2), None if v is None else part(v, 2).strip(" ")) for v in values]
     assert got == expected
+
+
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August",
+          "September", "October", "November", "December"]
+
+
+def _expected_date(text):
+    import datetime as dt
+    import re
+    if text is None:
+        return None
+    norm = re.sub(" +", " ", text.strip(" "))
+    m = re.fullmatch(r"([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})", norm)
+    if not m:
+        return None
+    names = [n.lower() for n in MONTHS]
+    if m.group(1).lower() not in names:
+        return None
+    try:
+        return dt.date(int(m.group(3)), names.index(m.group(1).lower()) + 1, int(m.group(2))).isoformat()
+    except ValueError:
+        return None
+
+
+DATE_TEXT = st.one_of(
+    st.none(),
+    st.builds(lambda mo, case, day, pad, year, sp: f"{sp}{case(mo)}{sp} {day:0{pad}d}, {year}{sp}",
+              st.sampled_from(MONTHS + ["Sept", "Mar"]),
+              st.sampled_from([str, str.upper, str.lower]),
+              st.integers(0, 32), st.sampled_from([1, 2, 3]), st.integers(1990, 2030),
+              st.sampled_from(["", " ", "  "])),
+    st.sampled_from(["", "2019-03-07", "March 7,2019", "March 7, 19"]))
+
+
+@EXAMPLES
+@given(st.lists(DATE_TEXT, max_size=12))
+def test_long_dates_against_python(spark, texts):
+    from relata.functions.dates import iso_date_text, parse_long_date
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(iso_date_text(parse_long_date("s"))).collect()]
+    assert got == [_expected_date(t) for t in texts]
+
+
+AMOUNT_TEXT = st.one_of(st.none(), st.from_regex(r"\A\$?[0-9,]{0,9}\Z"), st.sampled_from(["1.5", " 12 ", "$"]))
+
+
+@EXAMPLES
+@given(st.lists(AMOUNT_TEXT, max_size=12))
+def test_amounts_against_python(spark, texts):
+    import re
+
+    from relata.functions.numeric import parse_amount
+
+    def expected(t):
+        if t is None:
+            return None
+        s = t.strip(" ")
+        if not re.fullmatch(r"\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)", s):
+            return None
+        return int(s.replace("$", "").replace(",", ""))
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_amount(df.s)).collect()]
+    assert got == [expected(t) for t in texts]
