@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from relata.functions.numeric import percentage
@@ -35,6 +36,12 @@ from relata.streaming.ingest import file_stream
 
 RESULT_COLUMNS = ["continent", "location", "date", "population", "new_vaccinations",
                   "cumsum_peoplevaccinated", "percentage_people_vaccinated"]
+RESULT_SCHEMA = T.StructType([
+    T.StructField("continent", T.StringType()), T.StructField("location", T.StringType()),
+    T.StructField("date", T.TimestampNTZType()), T.StructField("population", T.DoubleType()),
+    T.StructField("new_vaccinations", T.DoubleType()),
+    T.StructField("cumsum_peoplevaccinated", T.DoubleType()),
+    T.StructField("percentage_people_vaccinated", T.DoubleType())])
 
 
 def _month(c: str = "date"):
@@ -100,7 +107,11 @@ class VaccinationTotals:
         return self.result()
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.result_dir).select(*RESULT_COLUMNS)
+        """The current totals (empty, with the result schema, before any input arrived)."""
+        stored = _read_if_present(self.spark, self.result_dir)
+        if stored is None:
+            return self.spark.createDataFrame([], RESULT_SCHEMA)
+        return stored.select(*RESULT_COLUMNS)
 
     # Micro-batch -------------------------------------------------------------
 

@@ -65,3 +65,11 @@ def test_late_rows_correct_running_totals(spark, data_dir, tmp_dir):
     final = totals.run_until_caught_up(src_c, src_v, max_files_per_trigger=2)
     assert _rows(final) == _rows(series.vaccination_rate(cases, vacc))
     assert os.path.isdir(f"{tmp_dir}/ckpt/offsets")
+
+
+def test_running_totals_before_any_input(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/cases")
+    os.makedirs(f"{tmp_dir}/vacc")
+    totals = VaccinationTotals(spark, f"{tmp_dir}/state", f"{tmp_dir}/ckpt")
+    out = totals.run_until_caught_up(f"{tmp_dir}/cases", f"{tmp_dir}/vacc")
+    assert out.count() == 0 and out.columns[-1] == "percentage_people_vaccinated"
