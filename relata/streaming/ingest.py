@@ -9,6 +9,7 @@ the table exactly once, repeats in the input stay repeated.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,4 +49,7 @@ def ingest_until_caught_up(spark: SparkSession, source: str, schema: T.StructTyp
     """Run :func:`ingest` over everything that has arrived, then read the table."""
     query = ingest(file_stream(spark, source, schema, max_files_per_trigger), target, checkpoint)
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(target)
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -73,3 +73,9 @@ def test_running_totals_before_any_input(spark, tmp_dir):
     totals = VaccinationTotals(spark, f"{tmp_dir}/state", f"{tmp_dir}/ckpt")
     out = totals.run_until_caught_up(f"{tmp_dir}/cases", f"{tmp_dir}/vacc")
     assert out.count() == 0 and out.columns[-1] == "percentage_people_vaccinated"
+
+
+def test_ingest_before_any_input(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/src")
+    out = ingest_until_caught_up(spark, f"{tmp_dir}/src", CASE_SERIES, f"{tmp_dir}/t", f"{tmp_dir}/ck")
+    assert out.count() == 0 and out.columns == CASE_SERIES.fieldNames()
