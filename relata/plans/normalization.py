@@ -88,19 +88,30 @@ def multiset_compare(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def lossless_join_check(df: DataFrame) -> DataFrame:
-    """Join the fact table back to both dimensions and compare with the split log.
-
-    Inner joins on ``customerid`` and ``item`` (NULL keys never match); a key
-    with several dimension variants multiplies its facts, which makes the
-    decomposition lossy.
+    """Does the fact table joined back to both dimensions reproduce the split log?
+
+    One row: ``split_rows``, ``joined_rows`` and ``lossless``.  The join is
+    inner on ``customerid`` and ``item`` (NULL keys never match), so a fact
+    row yields one joined row per customer variant of its id times per item
+    variant of its item, and the join equals the split log exactly when no
+    key is NULL and every key has a single variant.  The check therefore
+    needs only the variant count per key and the count of each
+    (customerid, item) pair, aggregated map-side; the log's other columns
+    never reach a shuffle.
     """
-    split = split_name(df)
-    joined = (fact(df).join(customers(split), "customerid")
-                      .join(items(df), "item")
-                      .select(*split.columns))
-    return multiset_compare(split, joined).select(
-        F.col("a_rows").alias("split_rows"), F.col("b_rows").alias("joined_rows"),
-        F.col("equal").alias("lossless"))
+    customer_variants = (customers(split_name(df)).groupBy("customerid")
+                         .agg(F.count(F.lit(1)).alias("_nc")))
+    item_variants = items(df).groupBy("item").agg(F.count(F.lit(1)).alias("_ni"))
+    pairs = df.groupBy("customerid", "item").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = (pairs.join(customer_variants, "customerid", "left")
+                   .join(item_variants, "item", "left"))
+    null_key = F.col("customerid").isNull() | F.col("item").isNull()
+    return joined.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("split_rows"),
+        F.coalesce(F.sum(F.when(~null_key, F.col("_rows") * F.col("_nc") * F.col("_ni"))),
+                   F.lit(0)).cast("bigint").alias("joined_rows"),
+        F.coalesce(F.max(F.when(null_key, F.lit(2)).otherwise(F.greatest("_nc", "_ni"))) <= 1,
+                   F.lit(True)).alias("lossless"))
 
 
 def normalize(df: DataFrame, out_dir: str) -> DataFrame:

@@ -87,3 +87,27 @@ def test_normalize_writes_tables_and_conflicts(spark, tmp_dir):
     assert cust == {("C1", 2)} and item == {("I2", 2)}
     audit = spark.read.parquet(f"{tmp_dir}/input_audit").collect()[0]
     assert (audit.rows, audit.distinct_rows) == (5, 4)
+
+
+def literal_lossless_check(df):
+    """The check computed literally: build J by joins, compare with S as multisets."""
+    split = norm.split_name(df)
+    joined = (norm.fact(df).join(norm.customers(split), "customerid")
+              .join(norm.items(df), "item").select(*split.columns))
+    counts = norm.multiset_compare(split, joined).collect()[0]
+    return counts.a_rows, counts.b_rows, counts.equal
+
+
+def test_lossless_check_equals_literal_multiset_comparison(spark, data_dir):
+    from relata.sources.tables import read_table
+    df = read_table(spark, data_dir, "shop_transactions")
+    got = norm.lossless_join_check(df).collect()[0]
+    assert (got.split_rows, got.joined_rows, got.lossless) == literal_lossless_check(df)
+
+
+def test_lossless_check_with_null_keys(spark):
+    rows = [tx("1", "Ana Ruiz"), tx("2", "Bo Li", cid=None), tx("3", "Cy Wu", cid="C3", item=None)]
+    df = spark.createDataFrame(rows, SHOP_TRANSACTIONS)
+    got = norm.lossless_join_check(df).collect()[0]
+    assert (got.split_rows, got.joined_rows, got.lossless) == (3, 1, False)
+    assert literal_lossless_check(df) == (3, 1, False)

@@ -147,3 +147,27 @@ def test_amounts_against_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_amount(df.s)).collect()]
     assert got == [expected(t) for t in texts]
+
+
+SHOP_ROW = st.tuples(st.sampled_from(["t1", "t2"]), st.sampled_from(["C1", "C2", None]),
+                     st.sampled_from(["Ana Ruiz", "Ana  Ruiz", None]), st.sampled_from(["S", "T"]),
+                     st.sampled_from(["I1", "I2", None]), st.sampled_from([1.5, 2.0, None]))
+
+
+@EXAMPLES
+@given(st.lists(SHOP_ROW, max_size=10))
+def test_lossless_check_against_literal_join(spark, rows):
+    import datetime as dt
+
+    from relata.plans import normalization as norm
+    from relata.schemas import SHOP_TRANSACTIONS
+    # Transaction rows made up for the test.
+    full = [(tid, dt.datetime(2021, 3, 1), cid, name, state, item, "d", price, 0.1)
+            for tid, cid, name, state, item, price in rows]
+    df = spark.createDataFrame(full, SHOP_TRANSACTIONS)
+    got = norm.lossless_join_check(df).collect()[0]
+    split = norm.split_name(df)
+    joined = (norm.fact(df).join(norm.customers(split), "customerid")
+              .join(norm.items(df), "item").select(*split.columns))
+    literal = norm.multiset_compare(split, joined).collect()[0]
+    assert (got.split_rows, got.joined_rows, got.lossless) == (literal.a_rows, literal.b_rows, literal.equal)
