@@ -41,8 +41,12 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
         for fk in c.foreign_keys:
             parent = tables[fk.parent].select(fk.parent_column)
             if fk.parent in CATALOGUE_TABLES:
-                parent = bounded_broadcast(parent)
-            frames.append(orphans(tables[c.name], fk.column, parent, fk.parent_column).select(
+                child = tables[c.name].where(F.col(fk.column).isNotNull())
+                keys = bounded_broadcast(parent.select(F.col(fk.parent_column).alias("_parent_key")))
+                missing = child.join(keys, F.col(fk.column) == F.col("_parent_key"), "left_anti")
+            else:
+                missing = orphans(tables[c.name], fk.column, parent, fk.parent_column)
+            frames.append(missing.select(
                 F.lit(f"{c.name}.{fk.column}").alias("child"),
                 F.col(c.key).cast("bigint").alias("child_key"),
                 F.col(fk.column).cast("bigint").alias("missing_value")))

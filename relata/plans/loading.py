@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.text import over_width
 from relata.operators.audit import row_audit
-from relata.operators.joins import bounded_broadcast
+from relata.operators.joins import bounded_broadcast, lookup_join
 from relata.plans.checks import CATALOGUE_TABLES
 from relata.schemas import (
     NAME_WIDTH, PROPERTY_SALES, SALES_CONSTRAINTS, SALES_TABLES, SCHEMAS, TableConstraints,
@@ -43,19 +43,27 @@ def _any(conditions: list[Column]) -> Column:
 def check_table(df: DataFrame, spec: TableConstraints,
                 accepted_parents: dict[str, DataFrame]) -> DataFrame:
     """Collapse identical rows and attach ``_copies`` and a rejection ``reason``
-    (NULL when the row is accepted)."""
+    (NULL when the row is accepted).
+
+    Key counts and growing parents are joined through
+    :func:`relata.operators.joins.lookup_join`, so a key value shared by very
+    many rows (a NULL key, a reused id, a large account) is split across
+    tasks; fixed catalogues are broadcast after a row-count check.
+    """
     cols = df.columns
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     key_rows = collapsed.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    checked = collapsed.join(key_rows, on=spec.key, how="left")
+    checked = lookup_join(collapsed, key_rows, spec.key)
     reason = (F.when(_any([F.col(c).isNull() for c in spec.required(df.schema)]), F.lit(NULL_REQUIRED))
                .when(_any([over_width(n, NAME_WIDTH) for n in spec.names]), F.lit(NAME_TOO_LONG))
                .when(F.col("_key_rows") > 1, F.lit(DUPLICATE_KEY)))
     for i, fk in enumerate(spec.foreign_keys):
-        parent = accepted_parents[fk.parent].select(F.col(fk.parent_column).alias(f"_parent{i}"))
+        parent = accepted_parents[fk.parent].select(
+            F.col(fk.parent_column).alias(fk.column), F.lit(True).alias(f"_parent{i}"))
         if fk.parent in CATALOGUE_TABLES:
-            parent = bounded_broadcast(parent)
-        checked = checked.join(parent, F.col(fk.column) == F.col(f"_parent{i}"), "left")
+            checked = checked.join(bounded_broadcast(parent), fk.column, "left")
+        else:
+            checked = lookup_join(checked, parent, fk.column)
         reason = reason.when(F.col(fk.column).isNotNull() & F.col(f"_parent{i}").isNull(),
                              F.lit(f"{MISSING_PARENT}:{fk.column}"))
     return checked.select(*cols, "_copies", reason.alias("reason"))

@@ -67,3 +67,14 @@ def test_results_do_not_depend_on_partitioning(spark):
         )
 
     assert run(df.repartition(1)) == run(df.repartition(7, F.col("t"))) == run(df.repartition(3))
+
+
+def test_lookup_join_splits_hot_keys_and_keeps_every_row(spark):
+    from relata.operators.joins import lookup_join
+    # One key holds most rows; NULL keys, unmatched keys and exact copies included.
+    rows = [("hot", i % 3) for i in range(300)] + [(None, 1), (None, 1), ("cold", 5), ("nomatch", 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("other", "O")], "k string, label string")
+    got = sorted(repr(tuple(r)) for r in lookup_join(df, lookup, "k", hot_key_rows=7).collect())
+    expected = sorted(repr(tuple(r)) for r in df.join(lookup, "k", "left").select("k", "v", "label").collect())
+    assert got == expected and len(got) == 304
