@@ -32,31 +32,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot_key_rows: int
     """Left-join ``rows`` to ``lookup`` (at most one row per ``key``), splitting hot keys.
 
     Every row is kept once; lookup columns are NULL where no key matches.  A key
-    value with more than ``hot_key_rows`` rows is spread over several join
-    tasks: its rows get a random salt in ``[0, pieces)`` and its lookup row is
-    replicated once per piece, so no task receives more than about
-    ``hot_key_rows`` rows of one key.  The hot-key table is broadcast, and its
-    size is bounded: there are at most ``rows / hot_key_rows`` hot keys, and the
-    split is skipped beyond ``max_hot_keys``.  Rows with a NULL key can never
-    match and bypass the join.  Key counts use a map-side-combined
-    aggregation, so finding hot keys costs little more than a scan.
+    value (NULL included) with more than ``hot_key_rows`` rows is spread over
+    several join tasks: its rows get a random salt in ``[0, pieces)`` and its
+    lookup row is replicated once per piece, so no task receives more than
+    about ``hot_key_rows`` rows of one key.  The hot-key table is broadcast; it
+    holds at most ``max_hot_keys`` rows by construction (the most frequent keys
+    above the threshold), so its size is bounded without running a job and the
+    plan stays lazy.  Key counts use a map-side-combined aggregation, so finding
+    hot keys costs little more than a scan.
     """
     lookup_cols = [c for c in lookup.columns if c != key]
-    nulls = rows.where(F.col(key).isNull()).select(
-        *rows.columns, *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup_cols])
-    keyed = rows.where(F.col(key).isNotNull())
-    hot = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > hot_key_rows)
-                .select(key, F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("int").alias("_pieces")))
-    if hot.limit(max_hot_keys + 1).count() > max_hot_keys:
-        hot = hot.limit(0)
-    hot = F.broadcast(hot)
-    salted = (keyed.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_pieces").isNull(), F.lit(0))
-                               .otherwise(F.floor(F.rand(seed) * F.col("_pieces")).cast("int")))
-                   .drop("_pieces"))
-    spread = (lookup.join(hot, key, "left")
-                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1)))
-                    .drop("_pieces"))
-    joined = salted.join(spread, [key, "_salt"], "left").drop("_salt")
-    return joined.select(*rows.columns, *lookup_cols).unionByName(nulls)
+    hot = F.broadcast(
+        rows.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > hot_key_rows)
+            .orderBy(F.col("_n").desc()).limit(max_hot_keys)
+            .select("_hot_key", F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("int").alias("_pieces")))
+    salted = (rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+                  .withColumn("_salt", F.when(F.col("_pieces").isNull(), F.lit(0))
+                              .otherwise(F.floor(F.rand(seed) * F.col("_pieces")).cast("int")))
+                  .drop("_hot_key", "_pieces"))
+    spread = (lookup.where(F.col(key).isNotNull())
+                    .join(hot, F.col(key) == F.col("_hot_key"), "left")
+                    .withColumn("_salt", F.explode(F.sequence(F.lit(0),
+                                                              F.coalesce(F.col("_pieces"), F.lit(1)) - 1)))
+                    .drop("_hot_key", "_pieces"))
+    return salted.join(spread, [key, "_salt"], "left").select(*rows.columns, *lookup_cols)

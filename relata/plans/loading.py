@@ -41,19 +41,27 @@ def _any(conditions: list[Column]) -> Column:
 
 
 def check_table(df: DataFrame, spec: TableConstraints,
-                accepted_parents: dict[str, DataFrame]) -> DataFrame:
+                accepted_parents: dict[str, DataFrame], staging_root: str | None = None) -> DataFrame:
     """Collapse identical rows and attach ``_copies`` and a rejection ``reason``
     (NULL when the row is accepted).
 
     Key counts and growing parents are joined through
     :func:`relata.operators.joins.lookup_join`, so a key value shared by very
     many rows (a NULL key, a reused id, a large account) is split across
-    tasks; fixed catalogues are broadcast after a row-count check.
+    tasks; fixed catalogues are broadcast after a row-count check.  With a
+    ``staging_root`` the result of each join is staged there, which keeps every
+    plan small and cuts the lineage between the steps.
     """
+    def stage(frame: DataFrame, name: str) -> DataFrame:
+        return write_staged(frame, staging_root, f"{spec.name}-{name}") if staging_root else frame
+
     cols = df.columns
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     key_rows = collapsed.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    checked = lookup_join(collapsed, key_rows, spec.key)
+    if spec.name in CATALOGUE_TABLES:
+        checked = collapsed.join(bounded_broadcast(key_rows), spec.key, "left")
+    else:
+        checked = stage(lookup_join(collapsed, key_rows, spec.key), "keys")
     reason = (F.when(_any([F.col(c).isNull() for c in spec.required(df.schema)]), F.lit(NULL_REQUIRED))
                .when(_any([over_width(n, NAME_WIDTH) for n in spec.names]), F.lit(NAME_TOO_LONG))
                .when(F.col("_key_rows") > 1, F.lit(DUPLICATE_KEY)))
@@ -63,7 +71,7 @@ def check_table(df: DataFrame, spec: TableConstraints,
         if fk.parent in CATALOGUE_TABLES:
             checked = checked.join(bounded_broadcast(parent), fk.column, "left")
         else:
-            checked = lookup_join(checked, parent, fk.column)
+            checked = stage(lookup_join(checked, parent, fk.column), fk.column)
         reason = reason.when(F.col(fk.column).isNotNull() & F.col(f"_parent{i}").isNull(),
                              F.lit(f"{MISSING_PARENT}:{fk.column}"))
     return checked.select(*cols, "_copies", reason.alias("reason"))
@@ -88,7 +96,7 @@ def load_constrained(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     for spec in SALES_CONSTRAINTS:
         df = tables[spec.name]
         cols = df.columns
-        checked = check_table(df, spec, accepted)
+        checked = check_table(df, spec, accepted, f"{out_dir}/_staging")
         entry = F.struct(
             F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
             F.col("reason"),
