@@ -39,7 +39,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot_key_rows: int
     holds at most ``max_hot_keys`` rows by construction (the most frequent keys
     above the threshold), so its size is bounded without running a job and the
     plan stays lazy.  Key counts use a map-side-combined aggregation, so finding
-    hot keys costs little more than a scan.
+    hot keys costs little more than a scan.  The salt only decides which task
+    joins a row, and every piece carries the same lookup row, so the result
+    does not depend on the random draw: a task recomputed after an executor is
+    lost yields the same rows.
     """
     lookup_cols = [c for c in lookup.columns if c != key]
     hot = F.broadcast(
