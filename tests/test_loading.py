@@ -167,3 +167,22 @@ def test_staged_rows_survive_replacing_their_source(spark, tmp_dir):
     overwrite(spark.createDataFrame([], "x int"), source)
     assert [r.x for r in staged.collect()] == [2]
     assert spark.read.parquet(source).count() == 0
+
+
+def test_related_csv_load_fails_whole_on_a_malformed_file(spark, tmp_dir):
+    paths = {}
+    for name in SCHEMAS:
+        if name not in {c.name for c in SALES_CONSTRAINTS}:
+            continue
+        paths[name] = f"{tmp_dir}/csv/{name}"
+        write_csv(spark.createDataFrame([], SCHEMAS[name]), paths[name])
+    bad = f"{tmp_dir}/csv/bad_orderdetail"
+    os.makedirs(bad)
+    with open(f"{bad}/part.csv", "w") as fh:
+        fh.write("orderdetailid,orderid,productid,discount,quantity\n1,2,3,0.1\n")
+    paths["orderdetail"] = bad
+    out = f"{tmp_dir}/out"
+    with pytest.raises(Exception):
+        loading.load_related_csv(spark, paths, out)
+    written = [n for n in os.listdir(out)] if os.path.isdir(out) else []
+    assert not any(n in paths for n in written)
