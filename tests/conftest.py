@@ -24,6 +24,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.checkpoint.dir", ckpt)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="relata-test-warehouse-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
