@@ -28,7 +28,8 @@ MAX_HOT_KEYS = 100_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS,
-                max_hot_keys: int = MAX_HOT_KEYS, seed: int = 17) -> DataFrame:
+                max_hot_keys: int = MAX_HOT_KEYS, seed: int = 17,
+                row_counts: str | None = None) -> DataFrame:
     """Left-join ``rows`` to ``lookup`` (at most one row per ``key``), splitting hot keys.
 
     Every row is kept once; lookup columns are NULL where no key matches.  A key
@@ -43,13 +44,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, hot_key_rows: int
     joins a row, and every piece carries the same lookup row, so the result
     does not depend on the random draw: a task recomputed after an executor is
     lost yields the same rows.
+
+    When ``lookup`` already holds the number of ``rows`` per key (its column
+    ``row_counts``), that count is used to find the hot keys instead of
+    counting ``rows`` again.
     """
     lookup_cols = [c for c in lookup.columns if c != key]
+    if row_counts:
+        counts = lookup.select(F.col(key).alias("_hot_key"), F.col(row_counts).alias("_n"))
+    else:
+        counts = rows.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
     hot = F.broadcast(
-        rows.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > hot_key_rows)
-            .orderBy(F.col("_n").desc()).limit(max_hot_keys)
-            .select("_hot_key", F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("int").alias("_pieces")))
+        counts.where(F.col("_n") > hot_key_rows)
+              .orderBy(F.col("_n").desc()).limit(max_hot_keys)
+              .select("_hot_key", F.ceil(F.col("_n") / F.lit(hot_key_rows)).cast("int").alias("_pieces")))
     salted = (rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
                   .withColumn("_salt", F.when(F.col("_pieces").isNull(), F.lit(0))
                               .otherwise(F.floor(F.rand(seed) * F.col("_pieces")).cast("int")))

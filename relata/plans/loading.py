@@ -61,7 +61,7 @@ def check_table(df: DataFrame, spec: TableConstraints,
     if spec.name in CATALOGUE_TABLES:
         checked = collapsed.join(bounded_broadcast(key_rows), spec.key, "left")
     else:
-        checked = stage(lookup_join(collapsed, key_rows, spec.key), "keys")
+        checked = stage(lookup_join(collapsed, key_rows, spec.key, row_counts="_key_rows"), "keys")
     reason = (F.when(_any([F.col(c).isNull() for c in spec.required(df.schema)]), F.lit(NULL_REQUIRED))
                .when(_any([over_width(n, NAME_WIDTH) for n in spec.names]), F.lit(NAME_TOO_LONG))
                .when(F.col("_key_rows") > 1, F.lit(DUPLICATE_KEY)))

@@ -78,3 +78,15 @@ def test_lookup_join_splits_hot_keys_and_keeps_every_row(spark):
     got = sorted(repr(tuple(r)) for r in lookup_join(df, lookup, "k", hot_key_rows=7).collect())
     expected = sorted(repr(tuple(r)) for r in df.join(lookup, "k", "left").select("k", "v", "label").collect())
     assert got == expected and len(got) == 304
+
+
+def test_lookup_join_with_precomputed_counts(spark):
+    from pyspark.sql import functions as F
+
+    from relata.operators.joins import lookup_join
+    rows = [("hot", i) for i in range(100)] + [(None, i) for i in range(50)] + [("cold", 1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    counts = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = sorted(repr(tuple(r)) for r in lookup_join(df, counts, "k", hot_key_rows=9, row_counts="n").collect())
+    expected = sorted(repr(tuple(r)) for r in df.join(counts, "k", "left").select("k", "v", "n").collect())
+    assert got == expected
