@@ -14,7 +14,8 @@ The library turns raw tabular data into clean, checked tables and reports:
 * ``streaming`` - incremental versions of the series jobs on Structured
   Streaming.
 
-Every job is a lazy DataFrame plan; nothing is collected to the driver.
+Every job is a lazy DataFrame plan.  ``relata.jobs`` names the jobs that run
+over a data folder, and ``python -m relata JOB DATA_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
