@@ -171,3 +171,27 @@ def test_lossless_check_against_literal_join(spark, rows):
               .join(norm.items(df), "item").select(*split.columns))
     literal = norm.multiset_compare(split, joined).collect()[0]
     assert (got.split_rows, got.joined_rows, got.lossless) == (literal.a_rows, literal.b_rows, literal.equal)
+
+
+@EXAMPLES
+@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(1, 20),
+                          st.one_of(st.none(), st.integers(-2, 9))), max_size=15))
+def test_rolling_new_cases_against_python(spark, rows):
+    import datetime as dt
+
+    from relata.plans.series import rolling_new_cases
+    from relata.schemas import CASE_SERIES, CASE_SERIES_MEASURES
+    # Series rows made up for the test; every location is a country.
+    full = []
+    for loc, day, cases in rows:
+        measures = {m: None for m in CASE_SERIES_MEASURES}
+        measures["new_cases"] = None if cases is None else float(cases)
+        full.append((loc, "C", loc, dt.datetime(2021, 1, day), *[measures[m] for m in CASE_SERIES_MEASURES]))
+    df = spark.createDataFrame(full, CASE_SERIES)
+    got = {(r.location, r.date.day): (r.new_cases_7day, r.reported_values)
+           for r in rolling_new_cases(df).collect()}
+    expected = {}
+    for loc, day, _ in rows:
+        window = [c for l2, d2, c in rows if l2 == loc and day - 7 < d2 <= day and c is not None]
+        expected[(loc, day)] = (float(sum(window)) if window else None, len(window))
+    assert got == expected
