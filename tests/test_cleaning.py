@@ -126,3 +126,13 @@ def test_typed_values_and_quarantine(spark):
     assert typed["2"].acreage is None and typed["2"].bedrooms is None
     bad = {r.uniqueid: sorted(r.failed_columns) for r in cleaning.untyped_values(cleaned).collect()}
     assert bad == {"2": ["acreage", "bedrooms"]}
+
+
+def test_clean_is_stable_under_repartitioning(spark, data_dir):
+    from relata.sources.tables import read_table
+    raw = read_table(spark, data_dir, "property_sales")
+
+    def run(frame):
+        return sorted(repr(tuple(r)) for r in cleaning.clean(frame).collect())
+
+    assert run(raw.repartition(1)) == run(raw.repartition(5, "parcelid")) == run(raw.repartition(3))
