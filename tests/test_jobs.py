@@ -21,3 +21,9 @@ def test_cli_writes_output(spark, data_root, tmp_dir):
     out = os.path.join(tmp_dir, "revenue")
     assert main(["sales_revenue_by_year", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cli_lists_jobs(capsys):
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(listed) and "normalize_transactions" in listed
