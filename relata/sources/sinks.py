@@ -44,9 +44,6 @@ def replace_contents(df: DataFrame, target: str, staging_root: str) -> DataFrame
     return overwrite(staged, target)
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
-
 
 def create_table(df: DataFrame, target: str) -> DataFrame:
     """Persist ``df`` as a new Parquet table at ``target``; fails if it already exists."""
