@@ -45,14 +45,17 @@ def distinct_estimates(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataF
 
 
 def table_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, unique and duplicate row counts of every raw table."""
     return duplicate_audit({t: read_table(spark, data_dir, t) for t in RAW_TABLES})
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every column of every raw table."""
     return missing_value_profile({t: read_table(spark, data_dir, t) for t in RAW_TABLES})
 
 
 def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row count and estimated unique-row count of the large tables."""
     return distinct_estimates({t: read_table(spark, data_dir, t) for t in LARGE_TABLES})
 
 

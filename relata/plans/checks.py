@@ -75,18 +75,22 @@ def _sales_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def sales_primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values of the sales tables that are NULL or repeated."""
     return primary_key_violations(_sales_tables(spark, data_dir))
 
 
 def sales_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows whose non-NULL foreign key has no parent row."""
     return foreign_key_violations(_sales_tables(spark, data_dir))
 
 
 def sales_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every required column of the sales tables."""
     return not_null_report(_sales_tables(spark, data_dir))
 
 
 def sales_name_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales names longer than their declared 50 characters."""
     return name_length_violations(_sales_tables(spark, data_dir))
 
 

@@ -184,6 +184,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale dates as ISO text; unparsable dates are quarantined."""
     raw = _sales(spark, data_dir)
     out = work_dir(spark, "clean_sale_date")
     unparsed_sale_dates(raw).write.mode("overwrite").parquet(f"{out}/quarantine_saledate")
@@ -191,10 +192,12 @@ def clean_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_missing_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose address is missing before any fill."""
     return missing_addresses(_sales(spark, data_dir))
 
 
 def clean_fill_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing addresses filled from another sale of the same parcel; NULL counts recorded."""
     raw = _sales(spark, data_dir)
     filled = fill_addresses(raw)
     out = work_dir(spark, "clean_fill_address")
@@ -203,22 +206,27 @@ def clean_fill_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_missing_address_after_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose address is still missing after the fill."""
     return missing_addresses(fill_addresses(_sales(spark, data_dir)))
 
 
 def clean_split_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with street and city split from the address."""
     return split_addresses(_sales(spark, data_dir))
 
 
 def clean_vacant_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with the vacancy flag recoded from Y/N to Yes/No."""
     return recode_vacant_flag(_sales(spark, data_dir))
 
 
 def clean_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sale key, keeping the smallest id."""
     return deduplicate_sales(_sales(spark, data_dir))
 
 
 def clean_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale prices parsed to whole dollars; unparsable prices are quarantined."""
     raw = _sales(spark, data_dir)
     out = work_dir(spark, "clean_sale_price")
     parsed = parse_sale_prices(raw)
@@ -228,6 +236,7 @@ def clean_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with street, city and state split from the owner address."""
     return split_owner_addresses(_sales(spark, data_dir))
 
 
@@ -241,10 +250,12 @@ def clean_typed_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parcel_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale of one parcel, to spot-check that its sales share an address."""
     return parcel_sales(_sales(spark, data_dir))
 
 
 def clean_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels whose sales give more than one address."""
     return address_conflicts(_sales(spark, data_dir))
 
 

@@ -158,11 +158,13 @@ SERIES_TABLES = ["case_series", "vaccination_series"]
 
 
 def load_sales_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales tables parents first, quarantining rows that break a constraint."""
     tables = {s.name: read_table(spark, data_dir, s.name) for s in SALES_CONSTRAINTS}
     return load_constrained(tables, work_dir(spark, "load_sales_schema"))
 
 
 def load_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both daily series under their declared schemas; audit rows against unique rows."""
     out = work_dir(spark, "load_daily_series")
     written = load_typed({t: read_table(spark, data_dir, t) for t in SERIES_TABLES},
                          {t: f"{out}/{t}" for t in SERIES_TABLES}, f"{out}/_staging")

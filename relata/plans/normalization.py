@@ -153,50 +153,62 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer, item and fact tables of the transaction log; report their sizes."""
     return normalize(_log(spark, data_dir), work_dir(spark, "normalize_transactions"))
 
 
 def norm_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and unique row counts of the transaction log."""
     return row_audit(_log(spark, data_dir))
 
 
 def norm_split_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction log with the customer name split into first name and surname."""
     return split_name(_log(spark, data_dir))
 
 
 def norm_extract_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer attribute rows of the split log."""
     return customers(split_name(_log(spark, data_dir)))
 
 
 def norm_extract_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct item attribute rows of the log."""
     return items(_log(spark, data_dir))
 
 
 def norm_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log reduced to its fact columns."""
     return fact(_log(spark, data_dir))
 
 
 def norm_multivalued_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of multi-valued name cells and duplicate rows."""
     return multivalued_names(_log(spark, data_dir))
 
 
 def norm_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each proposed column set identifies a transaction row."""
     return candidate_key_report(_log(spark, data_dir), CANDIDATE_KEYS)
 
 
 def norm_customer_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids whose name, state or discount vary."""
     return dependency_violations(_log(spark, data_dir), ["customerid"], CUSTOMER_ATTRIBUTES)
 
 
 def norm_item_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose description or price vary."""
     return dependency_violations(_log(spark, data_dir), ["item"], ["description", "retail_price"])
 
 
 def norm_lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether fact and dimensions join back to the split log exactly."""
     return lossless_join_check(_log(spark, data_dir))
 
 
 def norm_name_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose split name parts exceed 20 characters."""
     return name_width_violations(split_name(_log(spark, data_dir)))
 
 
