@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relata.operators.joins import lookup_join
-
 
 def peer_lookup(df: DataFrame, key: str, column: str) -> DataFrame:
     """The smallest non-NULL ``column`` per non-NULL ``key`` (binary text order)."""
@@ -22,14 +20,12 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
     rows.  Only rows with a NULL ``column`` go through the join; the others
     pass through without a shuffle, which matters when gaps are rare.  The
     lookup is an aggregation with map-side combine, so a key with very many
-    rows is collapsed before the shuffle, and the gap rows meet it through
-    :func:`relata.operators.joins.lookup_join`, which splits a key with very
-    many gap rows across tasks.
+    rows is collapsed before the shuffle.
     """
     lookup = peer_lookup(df, key, column)
     present = df.where(F.col(column).isNotNull())
     missing = df.where(F.col(column).isNull())
-    filled = (lookup_join(missing, lookup, key)
+    filled = (missing.join(lookup, key, "left")
               .withColumn(column, F.col("_fill")).drop("_fill"))
     return present.unionByName(filled.select(*df.columns))
 

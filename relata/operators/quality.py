@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relata.functions.text import over_width, trimmed_length
-from relata.operators.joins import lookup_join
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:
@@ -29,14 +28,10 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     """Child rows whose non-NULL ``column`` matches no ``parent_column`` value.
 
     Repeated child rows are all returned; a NULL foreign key is never an orphan.
-    The parent keys are joined through :func:`relata.operators.joins.lookup_join`,
-    which splits a foreign-key value shared by very many child rows across tasks.
+    Adaptive execution splits a value shared by very many child rows across tasks.
     """
-    keys = (parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-                  .distinct().withColumn("_found", F.lit(True)))
-    present = child.where(F.col(column).isNotNull())
-    return (lookup_join(present, keys, column).where(F.col("_found").isNull())
-            .select(*child.columns))
+    keys = parent.select(F.col(parent_column).alias(column))
+    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti").select(*child.columns)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

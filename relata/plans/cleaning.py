@@ -27,7 +27,7 @@ from relata.operators.dedup import keep_first
 from relata.operators.fill import fill_from_peers, peer_value_conflicts
 from relata.schemas import PROPERTY_SALES_COLUMNS
 from relata.session import work_dir
-from relata.sources.sinks import overwrite, replace_contents, write_staged
+from relata.sources.sinks import overwrite, write_staged
 from relata.sources.tables import read_table
 
 #: Columns that identify one sale when deduplicating.
@@ -165,8 +165,8 @@ def clean_stored_sales(spark: SparkSession, target: str, out_dir: str) -> DataFr
     """Clean the property sales stored at ``target`` and replace its contents.
 
     Writes the quarantine of unparsable dates and the before/after NULL address
-    counts under ``out_dir``, stages the cleaned rows, and only then replaces
-    the target; a failure before that leaves the stored table unchanged.
+    counts under ``out_dir`` and writes the cleaned rows beside the target before
+    it replaces it; a failure leaves the stored table unchanged.
     """
     stored = spark.read.parquet(target)
     unparsed_sale_dates(stored).write.mode("overwrite").parquet(f"{out_dir}/quarantine_saledate")
@@ -174,7 +174,20 @@ def clean_stored_sales(spark: SparkSession, target: str, out_dir: str) -> DataFr
     filled = fill_addresses(dated)
     null_address_counts(dated, filled).write.mode("overwrite").parquet(f"{out_dir}/null_addresses")
     cleaned = deduplicate_sales(recode_vacant_flag(split_addresses(filled)))
-    return replace_contents(cleaned, target, f"{out_dir}/staging")
+    return overwrite(cleaned, target)
+
+
+def prices_by_city(df: DataFrame) -> DataFrame:
+    """Sales and median price per city and year, from raw sales.
+
+    Dates, addresses and amounts are cleaned first, and sales entered twice count once.
+    """
+    sales = (fill_addresses(standardize_sale_dates(df))
+             .select("parcelid", "propertyaddress", "saledate", "legalreference",
+                     parse_amount(F.col("saleprice")).alias("amount")).distinct())
+    return (sales.groupBy(field("propertyaddress", ADDRESS_DELIMITER, 2).alias("city"),
+                          F.year(F.to_date("saledate", "yyyy-MM-dd")).alias("sale_year"))
+            .agg(F.count(F.lit(1)).alias("sales"), F.median("amount").alias("median_price")))
 
 
 # Jobs over a data folder -----------------------------------------------------
@@ -235,6 +248,11 @@ def clean_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed
 
 
+def property_prices_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The housing market: number of sales and median price per city and year."""
+    return prices_by_city(_sales(spark, data_dir))
+
+
 def clean_split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with street, city and state split from the owner address."""
     return split_owner_addresses(_sales(spark, data_dir))
@@ -242,8 +260,10 @@ def clean_split_owner_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_typed_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with typed columns; unconvertible values are quarantined."""
-    cleaned = clean(_sales(spark, data_dir))
+    raw = _sales(spark, data_dir)
+    cleaned = clean(raw)
     out = work_dir(spark, "clean_typed_property_sales")
+    unparsed_sale_dates(raw).write.parquet(f"{out}/quarantine_saledate")
     staged = write_staged(cleaned, out, "cleaned")
     untyped_values(staged).write.mode("overwrite").parquet(f"{out}/quarantine_values")
     return type_property_sales(staged)

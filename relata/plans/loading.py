@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from relata.functions.text import over_width
 from relata.operators.audit import row_audit
-from relata.operators.joins import bounded_broadcast, lookup_join
-from relata.plans.checks import CATALOGUE_TABLES
 from relata.schemas import (
     NAME_WIDTH, PROPERTY_SALES, SALES_CONSTRAINTS, SALES_TABLES, SCHEMAS, TableConstraints,
 )
-from relata.session import checkpoint_root, work_dir
+from relata.session import checkpoint_root, source_key, work_dir
 from relata.sources.csv import load_csv
-from relata.sources.sinks import overwrite, write_staged
+from relata.sources.sinks import overwrite, replace_all, write_staged
 from relata.sources.tables import read_table
 
 #: Rejection reasons, in the order they are tested.
@@ -45,12 +43,9 @@ def check_table(df: DataFrame, spec: TableConstraints,
     """Collapse identical rows and attach ``_copies`` and a rejection ``reason``
     (NULL when the row is accepted).
 
-    Key counts and growing parents are joined through
-    :func:`relata.operators.joins.lookup_join`, so a key value shared by very
-    many rows (a NULL key, a reused id, a large account) is split across
-    tasks; fixed catalogues are broadcast after a row-count check.  With a
-    ``staging_root`` the result of each join is staged there, which keeps every
-    plan small and cuts the lineage between the steps.
+    The key counts are written under ``staging_root``, if one is given, before rows
+    meet them: adaptive execution can split a key shared by very many rows only
+    where both sides of a join are plain tables, as the written parents are.
     """
     def stage(frame: DataFrame, name: str) -> DataFrame:
         return write_staged(frame, staging_root, f"{spec.name}-{name}") if staging_root else frame
@@ -58,20 +53,15 @@ def check_table(df: DataFrame, spec: TableConstraints,
     cols = df.columns
     collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     key_rows = collapsed.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    if spec.name in CATALOGUE_TABLES:
-        checked = collapsed.join(bounded_broadcast(key_rows), spec.key, "left")
-    else:
-        checked = stage(lookup_join(collapsed, key_rows, spec.key, row_counts="_key_rows"), "keys")
+    repeated = stage(key_rows.where("_key_rows > 1"), "repeated-keys")
+    checked = collapsed.join(repeated, spec.key, "left")
     reason = (F.when(_any([F.col(c).isNull() for c in spec.required(df.schema)]), F.lit(NULL_REQUIRED))
                .when(_any([over_width(n, NAME_WIDTH) for n in spec.names]), F.lit(NAME_TOO_LONG))
                .when(F.col("_key_rows") > 1, F.lit(DUPLICATE_KEY)))
     for i, fk in enumerate(spec.foreign_keys):
         parent = accepted_parents[fk.parent].select(
             F.col(fk.parent_column).alias(fk.column), F.lit(True).alias(f"_parent{i}"))
-        if fk.parent in CATALOGUE_TABLES:
-            checked = checked.join(bounded_broadcast(parent), fk.column, "left")
-        else:
-            checked = stage(lookup_join(checked, parent, fk.column), fk.column)
+        checked = checked.join(parent, fk.column, "left")
         reason = reason.when(F.col(fk.column).isNotNull() & F.col(f"_parent{i}").isNull(),
                              F.lit(f"{MISSING_PARENT}:{fk.column}"))
     return checked.select(*cols, "_copies", reason.alias("reason"))
@@ -108,7 +98,8 @@ def load_constrained(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
         outcomes = (checked.select(*cols, F.explode(F.array_compact(F.array(entry, extra_copies))).alias("_o"))
                            .select(*cols, "_o.reason", "_o.rows", "_o.status"))
         path = f"{out_dir}/{spec.name}"
-        outcomes.write.mode("overwrite").partitionBy("status").parquet(path)
+        (outcomes.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .partitionBy("status").parquet(path))
         written = df.sparkSession.read.schema(outcomes.schema).parquet(path)
         accepted[spec.name] = written.where(F.col("status") == "accepted").select(*cols)
         counts.append(written.agg(
@@ -131,16 +122,14 @@ def load_related_csv(spark: SparkSession, paths: dict[str, str], out_dir: str,
     return load_constrained(staged, out_dir)
 
 
-def load_typed(sources: dict[str, DataFrame], targets: dict[str, str], staging_root: str
-               ) -> dict[str, DataFrame]:
+def load_typed(sources: dict[str, DataFrame], targets: dict[str, str]) -> dict[str, DataFrame]:
     """Write each source to its target, all or nothing.
 
-    Every source is first staged in full (which is where a value that does not
-    fit its declared type fails); only when all are staged are the targets
-    replaced, so a failed load leaves every target unchanged.
+    Every source is first written in full beside its target (which is where a value
+    that does not fit its declared type fails).  Then the folders are exchanged; if
+    one exchange fails, those before it are taken back.
     """
-    staged = {name: write_staged(df, staging_root, name) for name, df in sources.items()}
-    return {name: overwrite(df, targets[name]) for name, df in staged.items()}
+    return replace_all({targets[name]: df for name, df in sources.items()})
 
 
 def reload(source: DataFrame, target: str) -> DataFrame:
@@ -166,8 +155,9 @@ def load_sales_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both daily series under their declared schemas; audit rows against unique rows."""
     out = work_dir(spark, "load_daily_series")
-    written = load_typed({t: read_table(spark, data_dir, t) for t in SERIES_TABLES},
-                         {t: f"{out}/{t}" for t in SERIES_TABLES}, f"{out}/_staging")
+    targets = {t: f"{out}/{t}" for t in SERIES_TABLES}
+    stored = load_typed({t: read_table(spark, data_dir, t) for t in SERIES_TABLES}, targets)
+    written = {t: stored[target] for t, target in targets.items()}
     return reduce(DataFrame.unionByName, [
         row_audit(df).select(F.lit(name).alias("table_name"), "rows", "distinct_rows")
         for name, df in written.items()])
@@ -177,7 +167,7 @@ def reload_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the stored copy of ``property_sales`` kept for ``data_dir`` (twice over
     the same target is the same as once)."""
     source = spark.read.schema(PROPERTY_SALES).parquet(f"{data_dir.rstrip('/')}/property_sales.parquet")
-    name = "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))
+    name = source_key(data_dir)
     target = f"{checkpoint_root(spark)}/relata/stored_tables/{name}/property_sales"
     return reload(source, target)
 

@@ -10,7 +10,7 @@ variant, and the dependency checks report such keys instead of resolving them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.text import over_width, trimmed_field
@@ -157,6 +157,26 @@ def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(_log(spark, data_dir), work_dir(spark, "normalize_transactions"))
 
 
+def item_price_history(df: DataFrame) -> DataFrame:
+    """Each item's prices with the period in which they held.
+
+    A moment's price is the lowest of that moment.  ``valid_to`` is the start of the item's
+    next period, NULL for the last; a price that returns starts a new period.
+    """
+    moments = (df.where(F.col("retail_price").isNotNull()).groupBy("item", "timestampsec")
+               .agg(F.min("retail_price").alias("retail_price")))
+    in_time = Window.partitionBy("item").orderBy("timestampsec")
+    changes = moments.withColumn("_before", F.lag("retail_price").over(in_time)).where(
+        ~F.col("retail_price").eqNullSafe(F.col("_before")))
+    return changes.select("item", "retail_price", F.col("timestampsec").alias("valid_from"),
+                          F.lead("timestampsec").over(in_time).alias("valid_to"))
+
+
+def norm_item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item prices by period, so that normalized transactions still find the price paid."""
+    return item_price_history(read_table(spark, data_dir, "shop_transactions"))
+
+
 def norm_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and unique row counts of the transaction log."""
     return row_audit(_log(spark, data_dir))

@@ -9,21 +9,16 @@ other executors.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (coalescing and skew-join
-#: splitting at runtime), UTC session time and ANSI arithmetic.  Broadcasts
-#: are decided on measured sizes only: the static, estimate-based broadcast is
-#: off, adaptive execution broadcasts a side once its shuffle output is known
-#: to be small, and fixed catalogues are broadcast after a row-count check.
+#: splitting at runtime), UTC session time and ANSI arithmetic.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -72,7 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     run_id = run_id or uuid.uuid4().hex[:12]
-    path = f"{checkpoint_root(spark)}/relata/{job}/{run_id}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/relata/{job}/{run_id}"
+
+
+def source_key(path: str) -> str:
+    """A folder name for what is kept about one source, the same in every run."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,27 +22,47 @@ def write_staged(df: DataFrame, staging_root: str, name: str = "staged") -> Data
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def overwrite(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the contents of the Parquet folder ``target`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+def replace_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the Parquet folders that are the keys of ``tables``, all or none.
 
-
-def replace_contents(df: DataFrame, target: str, staging_root: str) -> DataFrame:
-    """Stage ``df``, then replace ``target``'s rows with the staged rows.
-
-    ``df`` may be derived from ``target`` itself (an in-place rewrite): the
-    staged copy no longer depends on the target's files when they are replaced.
-    A failure while staging leaves the target unchanged; a failure while
-    replacing is repaired by running the job again, which rebuilds the same
-    staged rows.
+    The new rows are written in full beside each target before anything is replaced, so
+    they may come from the target itself.  Then the folders are exchanged by renaming.  The
+    earlier contents stay beside the target as ``<target>.replaced-<id>``, which also keeps
+    them readable for queries under way; removing them is left to the table's owner.
     """
-    staged = write_staged(df, staging_root, "replace")
-    return overwrite(staged, target)
-
+    run, done, fresh = uuid.uuid4().hex[:8], [], {}
+    for target, df in tables.items():
+        fresh[target] = f"{target.rstrip('/')}.new-{run}"
+        df.write.mode("errorifexists").parquet(fresh[target])
+    try:
+        for target, df in tables.items():
+            old = f"{target.rstrip('/')}.replaced-{run}"
+            if _rename(df.sparkSession, target, old, missing_ok=True):
+                done.append((df.sparkSession, old, target))
+            _rename(df.sparkSession, fresh[target], target)
+            done.append((df.sparkSession, target, fresh[target]))
+    except Exception:
+        for spark, now, before in reversed(done):
+            _rename(spark, now, before)
+        raise
+    return {target: df.sparkSession.read.schema(df.schema).parquet(target)
+            for target, df in tables.items()}
+
+
+def _rename(spark: SparkSession, old: str, new: str, missing_ok: bool = False) -> bool:
+    """Rename a folder on whatever file system it lies; False if it is missing and may be."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(old).getFileSystem(spark._jsc.hadoopConfiguration())
+    if missing_ok and not files.exists(path(old)):
+        return False
+    if not files.rename(path(old), path(new)):
+        raise OSError(f"cannot rename {old} to {new}")
+    return True
+
+
+def overwrite(df: DataFrame, target: str) -> DataFrame:
+    """Replace the contents of the Parquet folder ``target`` with ``df``, or leave it as it is."""
+    return replace_all({target: df})[target]
 
 
 def create_table(df: DataFrame, target: str) -> DataFrame:

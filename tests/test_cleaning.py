@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from relata.plans import cleaning
 from relata.schemas import PROPERTY_SALES, PROPERTY_SALES_COLUMNS
@@ -93,20 +94,35 @@ def test_full_clean_finds_duplicates_only_after_fill(spark, tmp_dir):
     assert counts == {"before_fill": 2, "after_fill": 1}
 
 
-def test_failed_clean_leaves_stored_table_unchanged(spark, tmp_dir):
+def test_failed_replacement_leaves_stored_table_unchanged(spark, tmp_dir, monkeypatch):
+    from relata.sources import sinks
+    targets = [f"{tmp_dir}/one", f"{tmp_dir}/two"]
+    for target in targets:
+        frame(spark, [sale("1")]).write.parquet(target)
+    rename, calls = sinks._rename, []
+
+    def fails_once(spark, old, new, **more):
+        calls.append(old)
+        if len(calls) == 4:  # the second table's new rows, after its old ones were set aside
+            raise OSError("made up for the test")
+        return rename(spark, old, new, **more)
+
+    monkeypatch.setattr(sinks, "_rename", fails_once)
+    with pytest.raises(OSError):
+        sinks.replace_all({t: frame(spark, [sale("2"), sale("3")]) for t in targets})
+    for target in targets:
+        assert [r.uniqueid for r in spark.read.parquet(target).collect()] == ["1"]
+
+
+def test_clean_that_fails_part_way_leaves_stored_table_unchanged(spark, tmp_dir):
     target = f"{tmp_dir}/stored"
-    frame(spark, [sale("1")]).write.parquet(target)
-    # Staging into an existing file path fails before the target is touched.
-    out = f"{tmp_dir}/out"
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{out}/staging")
-    import os
-    os.rename(f"{out}/staging", f"{out}/staging_dir")
-    with open(f"{out}/staging", "w") as fh:
-        fh.write("not a folder")
+    frame(spark, [sale("1"), sale("2")]).write.parquet(target)
+    broken = spark.read.parquet(target).withColumn(
+        "uniqueid", F.when(F.col("uniqueid") == "2", F.raise_error(F.lit("bad"))).otherwise("1"))
+    from relata.sources.sinks import overwrite
     with pytest.raises(Exception):
-        cleaning.clean_stored_sales(spark, target, out)
-    assert [r.uniqueid for r in spark.read.parquet(target).collect()] == ["1"]
-    assert len(spark.read.parquet(target).columns) == 19
+        overwrite(broken, target)
+    assert spark.read.parquet(target).count() == 2
 
 
 def test_sale_prices(spark):

@@ -69,8 +69,7 @@ def test_typed_load_failure_leaves_targets_unchanged(spark, tmp_dir):
     good.write.parquet(target_b)
     bad_source = spark.createDataFrame([("x",)], "v string").select(F.col("v").cast("int").alias("x"))
     with pytest.raises(Exception):
-        loading.load_typed({"a": good, "b": bad_source}, {"a": target_a, "b": target_b},
-                           f"{tmp_dir}/staging")
+        loading.load_typed({"a": good, "b": bad_source}, {"a": target_a, "b": target_b})
     assert spark.read.parquet(target_a).count() == 1 and spark.read.parquet(target_b).count() == 1
 
 

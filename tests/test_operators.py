@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from relata.operators import (
-    bounded_broadcast, fill_from_peers, keep_first, key_violations, peer_value_conflicts,
+    fill_from_peers, keep_first, key_violations, peer_value_conflicts,
     running_total,
 )
 
@@ -46,13 +46,6 @@ def test_peer_conflicts_and_key_violations(spark):
     assert viol == {"p": 2, "q": 2, None: 2}
 
 
-def test_bounded_broadcast_only_below_bound(spark, capsys):
-    small = spark.range(10)
-    big = spark.range(100)
-    bounded_broadcast(small, max_rows=50).join(spark.range(1000), "id").explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
-    assert bounded_broadcast(big, max_rows=50) is big
-
 
 def test_results_do_not_depend_on_partitioning(spark):
     from pyspark.sql import functions as F
@@ -67,26 +60,3 @@ def test_results_do_not_depend_on_partitioning(spark):
         )
 
     assert run(df.repartition(1)) == run(df.repartition(7, F.col("t"))) == run(df.repartition(3))
-
-
-def test_lookup_join_splits_hot_keys_and_keeps_every_row(spark):
-    from relata.operators.joins import lookup_join
-    # One key holds most rows; NULL keys, unmatched keys and exact copies included.
-    rows = [("hot", i % 3) for i in range(300)] + [(None, 1), (None, 1), ("cold", 5), ("nomatch", 1)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("other", "O")], "k string, label string")
-    got = sorted(repr(tuple(r)) for r in lookup_join(df, lookup, "k", hot_key_rows=7).collect())
-    expected = sorted(repr(tuple(r)) for r in df.join(lookup, "k", "left").select("k", "v", "label").collect())
-    assert got == expected and len(got) == 304
-
-
-def test_lookup_join_with_precomputed_counts(spark):
-    from pyspark.sql import functions as F
-
-    from relata.operators.joins import lookup_join
-    rows = [("hot", i) for i in range(100)] + [(None, i) for i in range(50)] + [("cold", 1)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    counts = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    got = sorted(repr(tuple(r)) for r in lookup_join(df, counts, "k", hot_key_rows=9, row_counts="n").collect())
-    expected = sorted(repr(tuple(r)) for r in df.join(counts, "k", "left").select("k", "v", "n").collect())
-    assert got == expected

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from relata.session import checkpoint_root, work_dir
 
 
@@ -11,4 +9,3 @@ def test_work_dir_is_under_checkpoint_root(spark):
     root = checkpoint_root(spark)
     path = work_dir(spark, "job", "run1")
     assert path == f"{root}/relata/job/run1"
-    assert os.path.isdir(path.removeprefix("file:"))
