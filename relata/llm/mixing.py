@@ -153,7 +153,8 @@ def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of ``docs``."""
     copies = unused(docs, "copies")
     decided = mix(docs)[1].select("_id", F.col("_source"), F.col("copies").alias(copies))
-    taken = docs.join(decided.where(F.col(copies) > 0),
+    # Merged at every size: the decisions grow with the documents.
+    taken = docs.join(decided.where(F.col(copies) > 0).hint("merge"),
                       docs["doc_id"].eqNullSafe(F.col("_id"))
                       & docs["source"].eqNullSafe(F.col("_source")))
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)

@@ -122,35 +122,40 @@ def trusted_tokens(tokens: DataFrame) -> DataFrame:
     return trust.where(F.col("trust") >= TRUST).select("value")
 
 
-def find(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace the text column by ``spans``: structs of ``start``, ``kind`` (a number) and ``end``.
+def find(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add ``spans`` to every row: structs of ``start``, ``kind`` (a number) and ``end``.
 
-    Null and empty texts have none.  Every input row gives one row.
+    Null and empty texts have none.  The text column goes unless it is to be kept.  Only
+    rows with a token that may be an identifier wait for the search across documents.
     """
-    row, others = unused(docs, "_row"), [c for c in docs.columns if c != text]
-    # Row numbers are written with the rows, so that they stay the same afterwards.
-    found = stored(forms_and_tokens(docs, text).drop(text).withColumn(
-        row, F.monotonically_increasing_id()), "personal_data")
-    base = F.concat(*(F.transform(f"_{kind}", lambda x: F.struct(
-        x["start"].alias("start"), F.lit(k).alias("kind"), x["end"].alias("end")))
-        for k, kind in enumerate(FORMS)))
-    found = found.withColumn("_base", base)
+    others = [c for c in docs.columns if (c != text or keep_text) and c.lower() != "spans"]
+    row = unused(docs, "_row")
+    found = forms_and_tokens(docs, text).select(
+        *others, F.monotonically_increasing_id().alias(row), "_tokens",
+        F.concat(*(F.transform(f"_{kind}", lambda x: F.struct(
+            x["start"].alias("start"), F.lit(k).alias("kind"), x["end"].alias("end")))
+            for k, kind in enumerate(FORMS))).alias("_base"))
 
     def in_base(token: Column) -> Column:
         return F.exists("_base", lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"]))
 
-    numbers = F.length(F.regexp_replace("value", "[^0-9]", ""))
-    letters = F.length(F.regexp_replace("value", r"[^\p{L}0-9]", ""))
-    tokens = stored(
-        found.where(F.size("_tokens") > 0).select(row, "_base", F.explode("_tokens").alias("_token"))
-        .select(row, "_token.*", in_base(F.col("_token")).alias("seed"))
-        .where(F.col("seed") | (numbers >= 5) | (numbers > 0) & (letters >= 12)), "personal_data")
+    def like_identifier(token: Column) -> Column:
+        numbers = F.length(F.regexp_replace(token["value"], "[^0-9]", ""))
+        return (numbers >= 5) | (F.length(F.regexp_replace(token["value"], r"[^\p{L}0-9]", "")) >= 12)
+
+    # Row numbers are written with the rows, so that they stay the same afterwards.
+    found = stored(found.withColumn("_tokens", F.filter(F.transform("_tokens", lambda t: F.struct(
+        t.alias("token"), in_base(t).alias("seed"))), lambda t: t["seed"] | like_identifier(t["token"]))
+        ).withColumn("_open", F.exists("_tokens", lambda t: ~t["seed"])), "personal_data")
+    tokens = stored(found.where(F.size("_tokens") > 0).select(row, F.explode("_tokens").alias("_x"))
+                    .select(row, "_x.token.*", "_x.seed"), "personal_data")
     new = stored(tokens.where("not seed").join(trusted_tokens(tokens), "value").groupBy(row).agg(
         F.collect_list(F.struct("start", F.lit(len(FORMS)).alias("kind"), "end")).alias("_new")),
         "personal_data")
     spans = F.sort_array(F.concat("_base", F.coalesce("_new", F.array().cast(
         "array<struct<start:int,kind:int,end:int>>"))))
-    return found.join(new, row, "left").select(*others, spans.alias("spans"))
+    return (found.where("_open").join(new, row, "left").select(*others, spans.alias("spans"))
+            .union(found.where("not _open").select(*others, F.sort_array("_base").alias("spans"))))
 
 
 def listed(spans: Column) -> Column:
@@ -164,24 +169,24 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Spans that overlap are replaced as one, by the kind of the first.
     """
-    row, spans = unused(docs, "_row"), unused(docs, "_spans")
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "personal_data")
-    found = stored(find(numbered.select(F.col(row).alias("_of"), F.col(text).alias("text")))
-                   .where(F.size("spans") > 0).select("_of", F.col("spans").alias(spans)),
-                   "personal_data")
+    whole = F.col("_text")
+    names = [f"_{i}" for i in range(len(docs.columns))]  # no name of theirs can clash
+    plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)))
+    own = names[docs.columns.index(text)]
+    found = find(plain.withColumnRenamed(own, "_text"), "_text", keep_text=True)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     marks = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
 
     def step(done: Column, x: Column) -> Column:
-        more = F.concat(done["text"], F.substring(F.col(text), done["at"] + 1, x["start"] - done["at"]),
+        more = F.concat(done["text"], F.substring(whole, done["at"] + 1, x["start"] - done["at"]),
                         F.element_at(marks, x["kind"] + 1))
         return F.struct(F.greatest(done["at"], x["end"]).alias("at"),
                         F.when(x["start"] < done["at"], done["text"]).otherwise(more).alias("text"))
 
-    clean = F.aggregate(spans, start, step, lambda done: F.concat(
-        done["text"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
-    return numbered.join(found, F.col(row) == F.col("_of"), "left").withColumn(
-        text, F.when(F.col(spans).isNotNull(), clean).otherwise(F.col(text))).select(*docs.columns)
+    clean = F.aggregate("spans", start, step, lambda done: F.concat(
+        done["text"], F.substring(whole, done["at"] + 1, F.length(whole))))
+    result = found.withColumn(own, F.when(F.size("spans") > 0, clean).otherwise(whole))
+    return result.select(*(F.col(n).alias(c) for c, n in zip(docs.columns, names)))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
