@@ -5,7 +5,7 @@ groups, and each group packs its own by best-fit decreasing.  A lower bound from
 dual-feasible functions then certifies the group: no packing of its pieces can need
 fewer sequences than the bound.  A group above its bound gives up its emptiest sequences,
 a certified one only its last.  The pieces given up are dealt again and packed together,
-until one group holds all that is left.
+until one group holds all that is left or little changes.
 """
 
 from __future__ import annotations
@@ -138,17 +138,18 @@ def pack(items: DataFrame, capacity: int = 2048, group_rows: int = 50_000,
     names = ("sequence_id", "offset", "_spot", "_group", "_open")
     # The random places are written before any shuffle, so a retried task reads the same ones.
     left = stored(items.drop(*names).withColumn("_spot", F.rand()), "packing")
-    first, done = 0, None
+    first, done, before = 0, None, float("inf")
     while True:
         rows = left.count()
         groups = max(1, -(-rows // group_rows))
-        packed = stored(_packed(left, capacity, groups, first, released if groups > 1 else 0),
-                        "packing")
+        # Another exchange must pay: each has at most half the items of the one before.
+        last = groups == 1 or rows > before / 2
+        packed = stored(_packed(left, capacity, groups, first, 0 if last else released), "packing")
         settled = packed.where("not _open")
         done = settled if done is None else done.unionByName(settled)
-        if groups == 1:
+        if last:
             return done.drop("_spot", "_open")
-        first += groups
+        first, before = first + groups, rows
         left = packed.where("_open").drop("sequence_id", "offset", "_open").withColumn(
             "_spot", F.col("_spot") * groups % 1)
 

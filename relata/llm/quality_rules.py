@@ -32,6 +32,9 @@ RULES = (
 #: Rules that alone decide ``base_failed``.
 BASE = ("n_words", "repeated_share")
 WORD = r"[^\x20\x09-\x0D]+"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_marks", "n_stop_words", "n_lines", "n_dup_lines",
+            "n_repeat_words", "repeated_share", "word_length", "symbols_per_word", "marks_per_word",
+            "stop_share", "dup_line_share")
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -58,6 +61,9 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     n, lines = F.size("_words"), F.col("_lines")
     per_word = F.greatest(n, F.lit(1))
+    others = [c for c in docs.columns if c.lower() not in MEASURES]
+    # Measures leave through a generator: a later filter on them then stays above it, instead
+    # of being rewritten in terms of the text and evaluated word by word.
     return (docs
             .withColumn("_text", F.coalesce(F.col(text), F.lit("")))
             .withColumns({"_words": F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)),
@@ -87,7 +93,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
                 "marks_per_word": F.col("n_marks") / per_word,
                 "stop_share": F.col("n_stop_words") / per_word,
                 "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))})
-            .drop("_text", "_words", "_lines", "_hashes", "_phrases", "_repeats"))
+            .select(*others, F.inline(F.array(F.struct(*MEASURES)))))
 
 
 def broken(rule: tuple) -> Column:
