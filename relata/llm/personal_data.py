@@ -107,7 +107,9 @@ def trusted_tokens(tokens: DataFrame) -> DataFrame:
     its identifiers', with one doubtful one added, so that rare patterns count little.
     """
     sides = F.explode(F.array(F.concat(F.lit("before "), "left"), F.concat(F.lit("after "), "right")))
-    graph = stored(tokens.select("value", "seed", sides.alias("pattern")).groupBy(
+    # The edge of a text is no pattern.
+    graph = stored(tokens.select("value", "seed", sides.alias("pattern")).where(
+        "pattern not in ('before ', 'after ')").groupBy(
         "value", "pattern").agg(F.count("*").alias("times"), F.max("seed").alias("seed")),
         "personal_data")
     trust = stored(graph.groupBy("value").agg(F.max("seed").cast("double").alias("trust")),
