@@ -10,6 +10,8 @@ variant, and the dependency checks report such keys instead of resolving them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from relata.operators.audit import row_audit
 from relata.operators.columns import drop_columns
 from relata.operators.quality import candidate_key_report, dependency_violations
 from relata.session import work_dir
-from relata.sources.sinks import overwrite, write_staged
+from relata.sources.sinks import folder_exists, overwrite, write_staged
 from relata.sources.tables import read_table
 
 CUSTOMER_ATTRIBUTES = ["customername", "shipping_state", "loyalty_discount"]
@@ -146,6 +148,54 @@ def normalize(df: DataFrame, out_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
+def append_day(log: DataFrame, day: dt.date, out_dir: str) -> list[tuple]:
+    """Add one day's sales to the normalized tables under ``out_dir``.
+
+    The first day creates the tables.  Customer and item rows are added if they are not
+    stored yet, transactions unless the day has some already, so a day that is loaded again,
+    or after a stopped run, adds only what is missing.  The transactions come last for that
+    reason.  Returns the day, table name, added rows and total rows of each table.
+    """
+    spark = log.sparkSession
+
+    def of_day(rows: DataFrame) -> DataFrame:
+        start = dt.datetime.combine(day, dt.time())
+        return rows.where((F.col("timestampsec") >= F.lit(start))
+                          & (F.col("timestampsec") < F.lit(start + dt.timedelta(days=1))))
+
+    def stored(rows: DataFrame, target: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(target)
+
+    sales, report = split_name(of_day(log)), []
+    for name, rows in (("customers", customers(sales)), ("items", items(sales)),
+                       ("transactions", fact(sales))):
+        target, before = f"{out_dir}/{name}", 0
+        if folder_exists(spark, target):
+            table = stored(rows, target)
+            before = table.count()
+            if name != "transactions":
+                rows = rows.subtract(table)
+            elif not of_day(table).isEmpty():
+                rows = rows.where("false")
+        rows.write.mode("append").parquet(target)
+        total = stored(rows, target).count()
+        report.append((day, name, total - before, total))
+    return report
+
+
+def append_days(log: DataFrame, out_dir: str) -> DataFrame:
+    """Load a log into the normalized tables day by day, earliest first.
+
+    Returns ``load_date``, ``table_name``, ``added_rows`` and ``total_rows``.  Rows without
+    a time belong to no day and are left out.
+    """
+    days = (log.select(F.to_date("timestampsec").alias("day")).where("day is not null")
+               .distinct().orderBy("day").collect())
+    return log.sparkSession.createDataFrame(
+        [row for d in days for row in append_day(log, d["day"], out_dir)],
+        "load_date date, table_name string, added_rows bigint, total_rows bigint")
+
+
 # Jobs over a data folder -----------------------------------------------------
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +207,11 @@ def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize(_log(spark, data_dir), work_dir(spark, "normalize_transactions"))
 
 
+def append_daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the normalized tables current by adding each day's sales; report what each day adds."""
+    return append_days(_log(spark, data_dir), work_dir(spark, "append_daily_transactions"))
+
+
 def item_price_history(df: DataFrame) -> DataFrame:
     """Each item's prices with the period in which they held.
 

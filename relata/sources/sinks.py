@@ -49,12 +49,18 @@ def replace_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             for target, df in tables.items()}
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists on whatever file system it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def _rename(spark: SparkSession, old: str, new: str, missing_ok: bool = False) -> bool:
     """Rename a folder on whatever file system it lies; False if it is missing and may be."""
+    if missing_ok and not folder_exists(spark, old):
+        return False
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(old).getFileSystem(spark._jsc.hadoopConfiguration())
-    if missing_ok and not files.exists(path(old)):
-        return False
     if not files.rename(path(old), path(new)):
         raise OSError(f"cannot rename {old} to {new}")
     return True
@@ -85,3 +91,18 @@ def append_rows(df: DataFrame, target: str) -> DataFrame:
                           for src, field in zip(df.columns, existing.schema.fields)])
     aligned.write.mode("append").parquet(target)
     return df.sparkSession.read.schema(existing.schema).parquet(target)
+
+
+def append_wider(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to a catalog table, binding columns by name.
+
+    Columns that the table lacks are added to it first, and are NULL in its earlier rows.
+    Nothing that is stored gets rewritten.
+    """
+    spark = df.sparkSession
+    known = {c.lower() for c in spark.table(table).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+    df.select(*spark.table(table).columns).write.insertInto(table)
+    return spark.table(table)

@@ -185,3 +185,12 @@ def test_related_csv_load_fails_whole_on_a_malformed_file(spark, tmp_dir):
         loading.load_related_csv(spark, paths, out)
     written = [n for n in os.listdir(out)] if os.path.isdir(out) else []
     assert not any(n in paths for n in written)
+
+
+def test_append_with_new_columns_widens_the_table(spark):
+    from relata.sources.sinks import append_wider
+    spark.createDataFrame([(1, "a")], "id int, name string").write.saveAsTable("widened")
+    table = append_wider(spark.createDataFrame([("b", 0.5, 2)], "name string, score double, id int"), "widened")
+    assert table.columns == ["id", "name", "score"]
+    assert sorted(map(tuple, table.collect())) == [(1, "a", None), (2, "b", 0.5)]
+    assert append_wider(table.where("false"), "widened").count() == 2

@@ -111,3 +111,18 @@ def test_lossless_check_with_null_keys(spark):
     got = norm.lossless_join_check(df).collect()[0]
     assert (got.split_rows, got.joined_rows, got.lossless) == (3, 1, False)
     assert literal_lossless_check(df) == (3, 1, False)
+
+
+def test_days_append_to_the_tables_of_the_whole_log(spark, data_dir, tmp_dir):
+    from relata.sources.tables import read_table
+    log = read_table(spark, data_dir, "shop_transactions")
+    report = norm.append_days(log, tmp_dir).collect()
+    split = norm.split_name(log)
+    for name, whole in (("customers", norm.customers(split)), ("items", norm.items(split)),
+                        ("transactions", norm.fact(split))):
+        table = spark.read.parquet(f"{tmp_dir}/{name}")
+        assert norm.multiset_compare(table, whole).first()["equal"]
+        mine = [r for r in report if r.table_name == name]
+        assert sum(r.added_rows for r in mine) == mine[-1].total_rows == table.count()
+    again = norm.append_days(log, tmp_dir).collect()
+    assert len(again) == len(report) and all(r.added_rows == 0 for r in again)
