@@ -23,16 +23,18 @@ from relata.llm.tables import read, with_python
 #: Base phrases by label; their words may be parted by anything that is no word.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Label | keyword | expression for the licence's name, all in lower case.
+#: Label | keyword | expression for the licence's name, all in lower case.  Every name that the
+#: expression finds holds the keyword.
 NAMES = r"""
 apache-2.0 | apache | apache(?: software)? licen[sc]e,?(?: \(?(?:version|v\.?)? ?2(?:\.0)?\)?)|apache[- ]2(?:\.0)?
 apache-1.1 | apache | apache(?: software)? licen[sc]e,?(?: version)? 1\.1
 apache | apache | apache(?: software)? licen[sc]e
 mit | mit | mit licen[sc]e|mit/x11
-mit-0 | mit-0 | mit-0|mit no attribution
+mit-0 | mit | mit-0|mit no attribution
 x11 | x11 | x11 licen[sc]e
 isc | isc | isc licen[sc]e
-0bsd | bsd | 0bsd|(?:bsd )?zero[- ]clause(?: bsd)?(?: licen[sc]e)?
+0bsd | 0bsd | 0bsd
+0bsd | zero | (?:bsd )?zero[- ]clause(?: bsd)?(?: licen[sc]e)?
 bsd-2-clause | bsd | bsd[- ]2[- ]clause(?: licen[sc]e)?|(?:2|two)[- ]clause bsd|simplified bsd licen[sc]e
 bsd-3-clause | bsd | bsd[- ]3[- ]clause(?: licen[sc]e)?|(?:3|three)[- ]clause bsd|(?:new|modified|revised) bsd licen[sc]e
 bsd-4-clause | bsd | bsd[- ]4[- ]clause(?: licen[sc]e)?|original bsd licen[sc]e
@@ -83,7 +85,7 @@ odbl-1.0 | database | open (?:data commons open )?database licen[sc]e
 odc-by-1.0 | attribution | open data commons attribution licen[sc]e
 pddl-1.0 | public domain ded | public domain dedication and licen[sc]e
 ogl-3.0 | open government | open government licen[sc]e
-cc0-1.0 | cc0 | cc0(?:[- ]1\.0)?|cc zero
+cc0-1.0 | cc | cc0(?:[- ]1\.0)?|cc zero
 cc-by-nc-nd-4.0 | cc | cc[- ]by-nc-nd(?:[- ]4\.0)?
 cc-by-nc-nd-3.0 | cc | cc[- ]by-nc-nd[- ]3\.0
 cc-by-nc-sa-4.0 | cc | cc[- ]by-nc-sa(?:[- ]4\.0)?
@@ -106,9 +108,11 @@ public-domain | public domain | (?:in|into|to) the public domain
 proprietary | proprietary | proprietary and confidential|proprietary licen[sc]e
 """
 
+#: Stands before a licence's short label, which need not hold the keyword of its name.
+SPDX = "spdx-license-identifier:"
 #: Priority, confidence and expression of each kind of statement about a licence.
 STATEMENTS = (
-    (3, 1.0, r"spdx-license-identifier:\s*(?:{label}(?![\w.-])|{name})"),
+    (3, 1.0, SPDX + r"\s*(?:{label}(?![\w.-])|{name})"),
     (2, 0.95, r"(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available|placed)"
               r"\s+(?:\w+\s+){{0,2}}?(?:under\s+)?(?:(?:the\s+)?terms\s+of\s+)?(?:the\s+|an?\s+)?(?:{name})"),
     (1, 0.8, r"{name}"),
@@ -141,7 +145,8 @@ class Scanner:
             label, keyword, name = line.split(" | ", 2)
             for priority, confidence, form in STATEMENTS:
                 whole = form.format(label=re.escape(label), name=name)
-                self.signatures.setdefault(keyword, []).append(Signature(
+                key = SPDX if form.startswith(SPDX) else keyword
+                self.signatures.setdefault(key, []).append(Signature(
                     label, priority, confidence, re.compile(rf"(?<![\w-])(?:{whole})(?![\w-])")))
         self.keywords = ahocorasick.Automaton()
         for keyword in self.signatures:
@@ -154,10 +159,6 @@ class Scanner:
 
     def detections(self, text: str) -> list[Found]:
         """What the signatures find in a lower-cased text, in order, without nested ones."""
-        # A statement on a licence names it as such, so most texts end here.
-        if not any(x in text for x in ("licen", "cc", "gpl", "bsd", "public domain", "apache",
-                                       "wtfpl", "proprietary")):
-            return []
         keywords = {keyword for _, keyword in self.keywords.iter(text)}
         found = [Found(*m.span(), s.label, s.priority, s.confidence)
                  for keyword in keywords for s in self.signatures[keyword]
