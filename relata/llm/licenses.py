@@ -24,7 +24,7 @@ from relata.llm.tables import read, with_python
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
 #: Label | keyword | expression for the licence's name, all in lower case.  Every name that the
-#: expression finds holds the keyword.
+#: expression finds holds the keyword.  A space stands for any white space, as notices are wrapped.
 NAMES = r"""
 apache-2.0 | apache | apache(?: software)? licen[sc]e,?(?: \(?(?:version|v\.?)? ?2(?:\.0)?\)?)|apache[- ]2(?:\.0)?
 apache-1.1 | apache | apache(?: software)? licen[sc]e,?(?: version)? 1\.1
@@ -143,6 +143,9 @@ class Scanner:
         self.signatures: dict[str, list[Signature]] = {}
         for line in filter(None, map(str.strip, names.splitlines())):
             label, keyword, name = line.split(" | ", 2)
+            # Possessive, so that long runs of white space stay linear.
+            name = (name.replace("[- ]", r"(?:-|\s++)").replace(" ?", r"\s*+")
+                    .replace(" ", r"\s++"))
             for priority, confidence, form in STATEMENTS:
                 whole = form.format(label=re.escape(label), name=name)
                 key = SPDX if form.startswith(SPDX) else keyword
@@ -159,7 +162,7 @@ class Scanner:
 
     def detections(self, text: str) -> list[Found]:
         """What the signatures find in a lower-cased text, in order, without nested ones."""
-        keywords = {keyword for _, keyword in self.keywords.iter(text)}
+        keywords = {keyword for _, keyword in self.keywords.iter(" ".join(text.split()))}
         found = [Found(*m.span(), s.label, s.priority, s.confidence)
                  for keyword in keywords for s in self.signatures[keyword]
                  for m in s.expression.finditer(text)]
