@@ -1,8 +1,9 @@
 """Main text of web pages, by a vote among the pages of a host.
 
 Pages of one host share a template, though a single page may mislead.  Each page scores its
-containers by the text in them and votes for the best one's path: the tags and classes from
-the root down, with digits generalised.  The text is then taken from the path that won on
+containers by the text in them and climbs from the best one to the container that holds the
+rest of the article, such as a title beside it.  It votes for that one's path: the tags and
+classes from the root down, with digits generalised.  The text is then taken from the path that won on
 the page's host.  A page without that path, or with nothing in it, uses its own best
 container.
 """
@@ -31,6 +32,8 @@ OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|popup|modal|cookies?|consent|notices?"
     r"|alert|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|share"
     r"|sharing|social|related|newsletter|subscribe|login|search)(?:$|[\s_-])", re.I)
+#: Elements that such words never exclude: there they speak of the layout, as in "has-sidebar".
+WHOLE = frozenset("html body main article".split())
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
              "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -60,7 +63,8 @@ class Page(HTMLParser):
             return
         _, path, outside = self.open[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        outside = (outside or tag in OUTSIDE or bool(names and OUTSIDE_NAMES.search(names))
+        outside = (outside or tag in OUTSIDE
+                   or bool(names and tag not in WHOLE and OUTSIDE_NAMES.search(names))
                    or tag == "header" and "article" not in path and "main" not in path)
         if tag in CONTAINERS:
             classes = sorted((dict(attrs).get("class") or "").split())
