@@ -68,7 +68,7 @@ class Page(HTMLParser):
                    or tag == "header" and "article" not in path and "main" not in path)
         if tag in CONTAINERS:
             classes = sorted((dict(attrs).get("class") or "").split())
-            path += "/" + ".".join([tag, *(re.sub(r"\d+", "#", c) for c in classes)])
+            path += "/" + ".".join([tag, *(re.sub(r"\d+", "#", c).replace("/", "|") for c in classes)])
         self.in_link += tag == "a"
         self.open.append((tag, path, outside))
 
@@ -89,9 +89,10 @@ class Page(HTMLParser):
                 self.linked[path] += len(data)
 
     def best(self) -> str:
-        """The container with the most text of its own, half of its inner ones' added.
+        """The container of the article: the one with the most text, or one around it.
 
-        Text in links counts against it.  A page without text has none, the empty path.
+        Text of inner containers counts half, and text in links counts against.  A page
+        without text has none, the empty path.
         """
         scores: dict[str, float] = defaultdict(float)
         for path, text in self.texts:
@@ -105,7 +106,34 @@ class Page(HTMLParser):
                     parent = parent.rpartition("/")[0]
                 if parent:
                     scores[parent] += scores[path] / 2
-        return max(scores, key=lambda p: (scores[p], p), default="")
+        return self.around(max(scores, key=lambda p: (scores[p], p), default=""))
+
+    def around(self, path: str) -> str:
+        """The container that holds the whole article of which ``path`` is a part.
+
+        That is the article or else the main element around it.  Without these, it is the
+        furthest container up to which each one adds text that is not mostly links.
+        """
+        parts = path.split("/")
+        tags = [part.partition(".")[0] for part in parts]
+        for tag in ("article", "main"):
+            if tag in tags:
+                return "/".join(parts[:tags.index(tag) + 1])
+        sizes: dict[str, int] = defaultdict(int)
+        for p, text in self.texts:
+            if p and p != path and not p.startswith(path + "/"):
+                sizes[p] += len(text.strip())
+        whole = path
+        while path and sizes:
+            path = path.rpartition("/")[0]
+            added = [p for p in sizes if p == path or p.startswith(path + "/")]
+            links = sum(self.linked.get(p, 0) for p in added)
+            size = sum(sizes.pop(p) for p in added)
+            if 2 * links > size:
+                break
+            if size:
+                whole = path
+        return whole
 
     def text(self, path: str) -> str:
         """The text below a path, with one space for white space and between blocks."""
