@@ -4,6 +4,7 @@ E-mail addresses, IP addresses, card numbers and phone numbers have forms of the
 They are the seeds of a search for identifiers without one, such as customer numbers or keys.
 The words around a seed are patterns.  A pattern is trusted as far as the identifiers that it
 surrounds are, and an identifier as far as its best pattern is; both are scored in turns.
+Short numbers and codes have other uses too, so all their mentions count, not the best alone.
 Trusted identifiers that no fixed form covers are reported as kind ``id``.
 
 Everything runs on built-in DataFrame functions.  Offsets count characters, ends exclusive.
@@ -28,26 +29,39 @@ FORMS = {
 KINDS = (*FORMS, "id")
 #: A part of an IP address, up to 255.
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: A token that may be an identifier: it has a digit, and is long or has several digits.
+#: A token that may be an identifier: it has a digit.
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 TRUST, TURNS = 0.6, 3
+PLACES = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
 
 
 def places(text: Column, matches: Column, form: str) -> Column:
-    """Where the ``matches`` of a form stand: an array of structs ``start``, ``end``, ``value``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,value:string>>").alias("found"))
+    """Where the ``matches`` of a form stand, and the words around them.
+
+    An array of structs ``start``, ``end``, ``value``, ``left`` and ``right``.  Signs that
+    touch a match, such as brackets, are not the words around it.
+    """
+    none = F.array().cast(PLACES)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def step(done: Column, x: Column) -> Column:
         first = done["at"] + F.length(x["before"])
         last = first + F.length(x["value"])
+        left = F.rtrim(F.regexp_replace(F.right(x["before"], F.lit(80)), r"(?<!\S)\S++$", ""))
+        right = F.ltrim(F.regexp_replace(F.left(x["after"], F.lit(80)), r"^\S++", ""))
         return F.struct(last.alias("at"), F.concat(done["found"], F.array(F.struct(
-            first.alias("start"), last.alias("end"), x["value"].alias("value")))).alias("found"))
-
-    pairs = F.zip_with(F.slice(F.split(text, form), 1, F.size(matches)), matches,
-                       lambda before, value: F.struct(before.alias("before"), value.alias("value")))
+            first.alias("start"), last.alias("end"), x["value"].alias("value"),
+            F.element_at(F.split(left, r"\s"), -1).alias("left"),
+            F.element_at(F.split(right, r"\s"), 1).alias("right")))).alias("found"))
+
+    parts = F.split(text, form)
+    pairs = F.zip_with(
+        F.arrays_zip(F.slice(parts, 1, F.size(matches)).alias("before"),
+                     F.slice(parts, 2, F.size(matches)).alias("after")), matches,
+        lambda x, value: F.struct(x["before"].alias("before"), x["after"].alias("after"),
+                                  value.alias("value")))
     return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda done: done["found"])
-                  ).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+                  ).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -71,7 +85,7 @@ VALID = {
 
 
 def forms_and_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add a column of valid spans for each fixed form, and ``_tokens`` with their contexts."""
+    """Add a column of valid spans for each fixed form, and ``_tokens``, all with their contexts."""
     whole = F.coalesce(F.col(text), F.lit(""))
     # A form without its sign, or without a digit, is not searched for.
     needs = {"email": whole.contains("@"), "phone": whole.contains("+")}
@@ -82,44 +96,41 @@ def forms_and_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.when(needed, F.regexp_extract_all(whole, F.lit(form), F.lit(0))).otherwise(none)
 
     found = docs.withColumns({f"_{kind}": all_of(form, needs.get(kind, has_digit))
-                              for kind, form in FORMS.items()} | {"_parts": all_of(TOKEN, has_digit)})
-    found = found.withColumns(
+                              for kind, form in FORMS.items()} | {"_tokens": all_of(TOKEN, has_digit)})
+    return found.withColumns(
         {f"_{kind}": F.filter(places(whole, F.col(f"_{kind}"), form),
                               lambda x: VALID[kind](x["value"]))
          for kind, form in FORMS.items()}
-        | {"_around": F.when(F.size("_parts") > 0, F.split(whole, TOKEN)),
-           "_parts": places(whole, F.col("_parts"), TOKEN)})
-
-    def context(x: Column, i: Column) -> Column:
-        before, after = F.get("_around", i), F.get("_around", i + 1)
-        return F.struct(
-            x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"),
-            F.element_at(F.split(F.rtrim(F.right(before, F.lit(80))), r"\s"), -1).alias("left"),
-            F.element_at(F.split(F.ltrim(F.left(after, F.lit(80))), r"\s"), 1).alias("right"))
-
-    return found.withColumn("_tokens", F.transform("_parts", context)).drop("_parts", "_around")
+        | {"_tokens": places(whole, F.col("_tokens"), TOKEN)})
 
 
 def trusted_tokens(tokens: DataFrame) -> DataFrame:
     """Values of identifiers whose contexts resemble those of the seeds.
 
-    ``tokens`` has ``value``, ``left``, ``right`` and ``seed``.  A pattern's trust is the mean of
-    its identifiers', with one doubtful one added, so that rare patterns count little.
+    ``tokens`` has ``value``, ``left``, ``right``, ``seed`` and ``long``.  A pattern's trust is the mean of
+    its identifiers', with one doubtful one added, so that rare patterns count little.  A value
+    that is not long is trusted as its mentions are on average, by the better side.
     """
     sides = F.explode(F.array(F.concat(F.lit("before "), "left"), F.concat(F.lit("after "), "right")))
     # The edge of a text is no pattern.
-    graph = stored(tokens.select("value", "seed", sides.alias("pattern")).where(
+    graph = stored(tokens.select("value", "seed", "long", sides.alias("pattern")).where(
         "pattern not in ('before ', 'after ')").groupBy(
-        "value", "pattern").agg(F.count("*").alias("times"), F.max("seed").alias("seed")),
+        "value", "pattern").agg(F.count("*").alias("times"), F.max("seed").alias("seed"), F.max("long").alias("long")),
         "personal_data")
     trust = stored(graph.groupBy("value").agg(F.max("seed").cast("double").alias("trust")),
                    "personal_data")
+
+    def mean(side: str) -> Column:
+        times = F.when(F.col("pattern").startswith(side), F.col("times"))
+        return F.coalesce(F.sum(F.col("of_pattern") * times) / F.sum(times), F.lit(0.0))
+
     for _ in range(TURNS):
         patterns = stored(graph.join(trust, "value").groupBy("pattern").agg(
             (F.sum(F.col("trust") * F.col("times")) / (F.sum("times") + 1)).alias("of_pattern")),
             "personal_data")
         trust = stored(graph.join(patterns, "pattern").groupBy("value").agg(F.greatest(
-            F.max("seed").cast("double"), F.max("of_pattern")).alias("trust")),
+            F.max("seed").cast("double"), F.when(F.max("long"), F.max("of_pattern")).otherwise(
+                F.greatest(mean("before "), mean("after ")))).alias("trust")),
             "personal_data")
     return trust.where(F.col("trust") >= TRUST).select("value")
 
@@ -134,6 +145,7 @@ def find(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFr
     row = unused(docs, "_row")
     found = forms_and_tokens(docs, text).select(
         *others, F.monotonically_increasing_id().alias(row), "_tokens",
+        F.concat(*(f"_{kind}" for kind in FORMS)).alias("_seeds"),
         F.concat(*(F.transform(f"_{kind}", lambda x: F.struct(
             x["start"].alias("start"), F.lit(k).alias("kind"), x["end"].alias("end")))
             for k, kind in enumerate(FORMS))).alias("_base"))
@@ -141,16 +153,19 @@ def find(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFr
     def in_base(token: Column) -> Column:
         return F.exists("_base", lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"]))
 
-    def like_identifier(token: Column) -> Column:
+    def is_long(token: Column) -> Column:
         numbers = F.length(F.regexp_replace(token["value"], "[^0-9]", ""))
         return (numbers >= 5) | (F.length(F.regexp_replace(token["value"], r"[^\p{L}0-9]", "")) >= 12)
 
     # Row numbers are written with the rows, so that they stay the same afterwards.
-    found = stored(found.withColumn("_tokens", F.filter(F.transform("_tokens", lambda t: F.struct(
-        t.alias("token"), in_base(t).alias("seed"))), lambda t: t["seed"] | like_identifier(t["token"]))
-        ).withColumn("_open", F.exists("_tokens", lambda t: ~t["seed"])), "personal_data")
+    found = stored(found.withColumn("_tokens", F.concat(
+        F.transform("_seeds", lambda t: F.struct(
+            t.alias("token"), F.lit(True).alias("seed"), F.lit(True).alias("long"))),
+        F.transform(F.filter("_tokens", lambda t: ~in_base(t)), lambda t: F.struct(
+            t.alias("token"), F.lit(False).alias("seed"), is_long(t).alias("long"))))
+        ).drop("_seeds").withColumn("_open", F.exists("_tokens", lambda t: ~t["seed"])), "personal_data")
     tokens = stored(found.where(F.size("_tokens") > 0).select(row, F.explode("_tokens").alias("_x"))
-                    .select(row, "_x.token.*", "_x.seed"), "personal_data")
+                    .select(row, "_x.token.*", "_x.seed", "_x.long"), "personal_data")
     new = stored(tokens.where("not seed").join(trusted_tokens(tokens), "value").groupBy(row).agg(
         F.collect_list(F.struct("start", F.lit(len(FORMS)).alias("kind"), "end")).alias("_new")),
         "personal_data")
