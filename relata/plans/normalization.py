@@ -152,9 +152,10 @@ def append_day(log: DataFrame, day: dt.date, out_dir: str) -> list[tuple]:
     """Add one day's sales to the normalized tables under ``out_dir``.
 
     The first day creates the tables.  Customer and item rows are added if they are not
-    stored yet, transactions unless the day has some already, so a day that is loaded again,
-    or after a stopped run, adds only what is missing.  The transactions come last for that
-    reason.  Returns the day, table name, added rows and total rows of each table.
+    stored yet, and of equal transactions as many as exceed the stored ones.  So a day that is
+    loaded again, with late sales or after a stopped run, adds only what is missing.  A late
+    sale that equals a stored one in every column is added only if ``log`` holds both.
+    Returns the day, table name, added rows and total rows of each table.
     """
     spark = log.sparkSession
 
@@ -175,8 +176,8 @@ def append_day(log: DataFrame, day: dt.date, out_dir: str) -> list[tuple]:
             before = table.count()
             if name != "transactions":
                 rows = rows.subtract(table)
-            elif not of_day(table).isEmpty():
-                rows = rows.where("false")
+            else:
+                rows = rows.exceptAll(of_day(table))
         rows.write.mode("append").parquet(target)
         total = stored(rows, target).count()
         report.append((day, name, total - before, total))

@@ -126,3 +126,15 @@ def test_days_append_to_the_tables_of_the_whole_log(spark, data_dir, tmp_dir):
         assert sum(r.added_rows for r in mine) == mine[-1].total_rows == table.count()
     again = norm.append_days(log, tmp_dir).collect()
     assert len(again) == len(report) and all(r.added_rows == 0 for r in again)
+
+
+def test_late_sales_of_a_stored_day_are_added(spark, data_root, tmp_dir):
+    log = spark.read.parquet(f"{data_root}/sf0.001/shop_transactions.parquet")
+    day = log.selectExpr("to_date(min(timestampsec)) as day").first()["day"]
+    rows = log.where(log.timestampsec.cast("date") == day).collect()
+    first, whole = (spark.createDataFrame(x, log.schema) for x in (rows[:1], rows + rows[:1]))
+    for delivery in (first, whole, whole):
+        norm.append_day(delivery, day, tmp_dir)
+    stored = spark.read.parquet(f"{tmp_dir}/transactions")
+    assert stored.count() == len(rows) + 1 > 2
+    assert norm.multiset_compare(stored, norm.fact(norm.split_name(whole))).first()["equal"]
