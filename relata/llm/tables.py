@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -70,3 +71,12 @@ def with_python(df: DataFrame, column: str, added: str,
 
 _ARROW = {"long": pa.int64(), "integer": pa.int32(), "double": pa.float64(),
           "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
+
+
+def slices(text: str, gap: re.Pattern, size: int = 1 << 20) -> Iterator[str]:
+    """A long text in slices of about ``size`` characters, cut only where ``gap`` matches."""
+    at = 0
+    while len(text) - at > size and (cut := gap.search(text, at + size)):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
