@@ -121,7 +121,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     """
     rows = stored(vectors.where(F.col("vec_id").isNotNull() & usable("embedding"))
                   .groupBy("vec_id").agg(F.min("embedding").alias("vector")), "neighbours")
-    size = rows.agg(F.mode(F.size("vector"), True)).first()[0] or 1
+    size = rows.agg(F.mode(F.size("vector"), True)).first()[0]
+    if size is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == size)
     asked = rows.where(queries)
     # Of equal vectors only the first k + 1 can be among a query's k nearest.
@@ -164,8 +166,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
         "split", F.pmod(F.xxhash64("vec_id"), F.coalesce("splits", F.lit(1))))
     probes = probes.join(large, ["part", "shard"], "left").withColumn(
         "split", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("splits", F.lit(1)) - 1)))
-    turns = -(-asked.count() // QUERIES)
-    found = stored(_best(_compare(held, probes, size, k, turns), k), "neighbours")
+    one = F.lit(1)
+    if asked.count() > QUERIES:
+        # Where very many queries visit one shard, they take turns, each with a copy of that shard.
+        crowded = stored(probes.groupBy("part", "shard", "split").agg(
+            F.ceil(F.count("*") / QUERIES).cast("int").alias("turns")).where("turns > 1"), "neighbours")
+        held, probes = (x.join(crowded, ["part", "shard", "split"], "left") for x in (held, probes))
+        one = F.coalesce("turns", one)
+    found = stored(_best(_compare(held, probes, size, k, one), k), "neighbours")
 
     short = stored(asked.join(found.groupBy("query_id").count().where(F.col("count") >= k),
                               F.col("vec_id") == F.col("query_id"), "left_anti"), "neighbours")
@@ -177,14 +185,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     rest = _compare(
         others.withColumns(alone | {"split": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))}),
         short.withColumns(alone).withColumn("split", F.explode(F.sequence(
-            zero, F.lit(blocks - 1).cast("long")))), size, k, turns)
+            zero, F.lit(blocks - 1).cast("long")))), size, k, F.lit(-(-short.count() // QUERIES)))
     return found.join(short, F.col("query_id") == short["vec_id"], "left_anti").union(_best(rest, k))
 
 
-def _compare(held: DataFrame, probes: DataFrame, size: int, k: int, turns: int) -> DataFrame:
+def _compare(held: DataFrame, probes: DataFrame, size: int, k: int, turns: Column) -> DataFrame:
     """The ``k`` nearest rows of each query within the buckets that it visits in every shard.
 
-    The queries are dealt to ``turns``, each of which meets all rows.
+    The queries of a shard are dealt to ``turns``, each of which meets all its rows.
     """
     def work(rows: pa.Table) -> pa.Table:
         table, asked = rows.filter(pc.invert(rows["asks"])), rows.filter(rows["asks"])
@@ -211,10 +219,10 @@ def _compare(held: DataFrame, probes: DataFrame, size: int, k: int, turns: int)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     columns = ["part", "shard", "split", "vec_id", "vector", "buckets"]
-    turn = F.explode(F.sequence(F.lit(0), F.lit(max(turns, 1) - 1)))
+    turn = F.explode(F.sequence(F.lit(0), turns - 1))
     both = held.select(*columns, F.lit(False).alias("asks"), turn.alias("turn")).union(
         probes.select(*columns, F.lit(True).alias("asks"),
-                      F.pmod(F.xxhash64("vec_id"), F.lit(max(turns, 1))).cast("int").alias("turn")))
+                      F.pmod(F.xxhash64("vec_id"), turns).cast("int").alias("turn")))
     return both.groupBy("part", "shard", "split", "turn").applyInArrow(
         work, "query_id long, vec_id long, score double")
 

@@ -25,34 +25,32 @@ from pyspark.sql import functions as F
 
 from relata.llm.tables import read, stored, with_python
 
-#: How the byte-level vocabulary cuts text before it merges bytes.
-PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
+#: How the byte-level vocabulary cuts text before it merges bytes, once runs of white space are parted.
+PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 END_OF_TEXT = "<|endoftext|>"
-RUN = re.compile(r"\s\s|<\|endoftext\|>")
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A run of white space leaves its last character to the next word.
+RUN_END = re.compile(f"(?<=[{SPACE}])(?=[{SPACE}][^{SPACE}])")
 
 
 class Encoder:
-    """Token ids of texts, as little-endian 32-bit bytes.
-
-    A run of white space leaves its last character to the next word, which takes a slow
-    look-ahead pattern.  Texts without such runs are cut the same way without it.
-    """
+    """Token ids of texts, as little-endian 32-bit bytes."""
 
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.plain, self.full = (
-            tiktoken.Encoding(name, pat_str=PRETOKENS + spaces, mergeable_ranks=ranks,
-                              special_tokens={END_OF_TEXT: len(ranks)})
-            for name, spaces in (("plain", r"\s+"), ("full", r"\s+(?!\S)|\s+")))
+        self.end = len(ranks)
+        self.plain = tiktoken.Encoding("plain", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids of one text; the end-of-text mark in it is one token."""
-        if RUN.search(text):
-            ids = self.full.encode(text, allowed_special="all")
-        else:
-            ids = self.plain.encode_ordinary(text)
-        return array("I", ids).tobytes()
+        ids = array("I")
+        for number, part in enumerate(text.split(END_OF_TEXT)):
+            if number:
+                ids.append(self.end)
+            for piece in RUN_END.split(part):
+                ids.extend(self.plain.encode_ordinary(piece))
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=1)

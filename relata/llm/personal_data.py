@@ -12,6 +12,8 @@ Everything runs on built-in DataFrame functions.  Offsets count characters, ends
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,36 +34,77 @@ PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A token that may be an identifier: it has a digit.
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 TRUST, TURNS = 0.6, 3
+#: Array elements handled at once, and more characters than a text can have.
+BLOCK, FAR = 256, 2 ** 31 - 1
 PLACES = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array's numbers the combination of all before it, 0 for the first.
+
+    An array grows by copying, so blocks of ``BLOCK`` numbers are done by themselves first.
+    """
+    start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("before"))
+
+    def step(done: Column, x: Column) -> Column:
+        return F.struct(combine(done["last"], x).alias("last"),
+                        F.concat(done["before"], F.array(done["last"])).alias("before"))
+
+    blocks = F.transform(blocked(values), lambda block: F.aggregate(block, start, step))
+    ahead = F.aggregate(blocks, start, lambda done, block: step(done, block["last"]), lambda x: x["before"])
+    return F.flatten(F.zip_with(blocks, ahead, lambda block, a: F.transform(
+        block["before"], lambda x: combine(a, x))))
+
+
+def blocked(values: Column) -> Column:
+    """An array in blocks of up to ``BLOCK`` elements."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(BLOCK)),
+                       lambda at: F.slice(values, at + 1, BLOCK))
+
+
 def places(text: Column, matches: Column, form: str) -> Column:
     """Where the ``matches`` of a form stand, and the words around them.
 
     An array of structs ``start``, ``end``, ``value``, ``left`` and ``right``.  Signs that
     touch a match, such as brackets, are not the words around it.
     """
-    none = F.array().cast(PLACES)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-
-    def step(done: Column, x: Column) -> Column:
-        first = done["at"] + F.length(x["before"])
-        last = first + F.length(x["value"])
+    def place(x: Column) -> Column:
+        first = x["at"] + F.length(x["before"])
         left = F.rtrim(F.regexp_replace(F.right(x["before"], F.lit(80)), r"(?<!\S)\S++$", ""))
         right = F.ltrim(F.regexp_replace(F.left(x["after"], F.lit(80)), r"^\S++", ""))
-        return F.struct(last.alias("at"), F.concat(done["found"], F.array(F.struct(
-            first.alias("start"), last.alias("end"), x["value"].alias("value"),
+        return F.struct(
+            first.alias("start"), (first + F.length(x["value"])).alias("end"), x["value"].alias("value"),
             F.element_at(F.split(left, r"\s"), -1).alias("left"),
-            F.element_at(F.split(right, r"\s"), 1).alias("right")))).alias("found"))
+            F.element_at(F.split(right, r"\s"), 1).alias("right"))
+
+    # Each array is bound to a name once, as expressions in functions are evaluated again and again.
+    def found(x: Column) -> Column:
+        before, values = F.slice(x["parts"], 1, F.size(x["values"])), x["values"]
+        at = running(F.zip_with(before, values, lambda b, v: F.length(b) + F.length(v)), lambda a, b: a + b)
+        return F.transform(F.arrays_zip(before.alias("before"), values.alias("value"), at.alias("at"), F.slice(
+            x["parts"], 2, F.size(values)).alias("after")), place)
+
+    once = F.array(F.struct(F.split(text, form).alias("parts"), matches.alias("values")))
+    return F.when(F.size(matches) > 0, F.flatten(F.transform(once, found))).otherwise(F.array().cast(PLACES))
+
+
+def apart(tokens: Column, spans: Column) -> Column:
+    """The ``tokens`` that overlap none of the ``spans``; both are structs with ``start`` and ``end``."""
+    edges = F.sort_array(F.concat(
+        F.transform(spans, lambda x: F.struct(x["start"].alias("start"), F.lit(0).alias("token"), x["end"].alias("end"))),
+        F.transform(tokens, lambda x, i: F.struct(x["start"].alias("start"), (i + 1).alias("token"), x["end"].alias("end")))))
 
-    parts = F.split(text, form)
-    pairs = F.zip_with(
-        F.arrays_zip(F.slice(parts, 1, F.size(matches)).alias("before"),
-                     F.slice(parts, 2, F.size(matches)).alias("after")), matches,
-        lambda x, value: F.struct(x["before"].alias("before"), x["after"].alias("after"),
-                                  value.alias("value")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda done: done["found"])
-                  ).otherwise(none)
+    def free(x: Column) -> Column:
+        reach = running(F.transform(x, lambda e: F.when(e["token"] == 0, e["end"]).otherwise(0)), F.greatest)
+        # Counted from the far end, the next span's start is a largest number too.
+        ahead = F.reverse(running(F.transform(F.reverse(x), lambda e: F.when(
+            e["token"] == 0, FAR - e["start"]).otherwise(0)), F.greatest))
+        return F.transform(F.filter(F.arrays_zip(x.alias("edge"), reach.alias("reach"), ahead.alias("ahead")), lambda e: (
+            e["edge"]["token"] > 0) & (e["reach"] <= e["edge"]["start"]) & (FAR - e["ahead"] >= e["edge"]["end"])),
+            lambda e: F.get(tokens, e["edge"]["token"] - 1))
+
+    return F.when((F.size(tokens) == 0) | (F.size(spans) == 0), tokens).otherwise(
+        F.flatten(F.transform(F.array(edges), free)))
 
 
 def _digits(value: Column) -> Column:
@@ -150,9 +193,6 @@ def find(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFr
             x["start"].alias("start"), F.lit(k).alias("kind"), x["end"].alias("end")))
             for k, kind in enumerate(FORMS))).alias("_base"))
 
-    def in_base(token: Column) -> Column:
-        return F.exists("_base", lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"]))
-
     def is_long(token: Column) -> Column:
         numbers = F.length(F.regexp_replace(token["value"], "[^0-9]", ""))
         return (numbers >= 5) | (F.length(F.regexp_replace(token["value"], r"[^\p{L}0-9]", "")) >= 12)
@@ -161,7 +201,7 @@ def find(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFr
     found = stored(found.withColumn("_tokens", F.concat(
         F.transform("_seeds", lambda t: F.struct(
             t.alias("token"), F.lit(True).alias("seed"), F.lit(True).alias("long"))),
-        F.transform(F.filter("_tokens", lambda t: ~in_base(t)), lambda t: F.struct(
+        F.transform(apart(F.col("_tokens"), F.col("_base")), lambda t: F.struct(
             t.alias("token"), F.lit(False).alias("seed"), is_long(t).alias("long"))))
         ).drop("_seeds").withColumn("_open", F.exists("_tokens", lambda t: ~t["seed"])), "personal_data")
     tokens = stored(found.where(F.size("_tokens") > 0).select(row, F.explode("_tokens").alias("_x"))
@@ -191,17 +231,26 @@ def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
     plain = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)))
     own = names[docs.columns.index(text)]
     found = find(plain.withColumnRenamed(own, "_text"), "_text", keep_text=True)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     marks = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-
-    def step(done: Column, x: Column) -> Column:
-        more = F.concat(done["text"], F.substring(whole, done["at"] + 1, x["start"] - done["at"]),
-                        F.element_at(marks, x["kind"] + 1))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"),
-                        F.when(x["start"] < done["at"], done["text"]).otherwise(more).alias("text"))
-
-    clean = F.aggregate("spans", start, step, lambda done: F.concat(
-        done["text"], F.substring(whole, done["at"] + 1, F.length(whole))))
+    ends = F.transform("spans", lambda x: x["end"])
+    # What is replaced, each with the end of the one before.
+    gone = F.filter(F.arrays_zip(F.col("spans").alias("span"), running(ends, F.greatest).alias("after")),
+                    lambda x: x["span"]["start"] >= x["after"])
+
+    def block(x: Column) -> Column:
+        """A block of spans with the stretch of text before the last one's start."""
+        first = x[0]["after"]
+        last = F.element_at(x, -1)["span"]["start"]
+        return F.struct(x.alias("spans"), first.alias("at"), F.substring(whole, first + 1, last - first).alias("text"))
+
+    def clean_block(x: Column) -> Column:
+        return F.array_join(F.transform(x["spans"], lambda s: F.concat(
+            F.substring(x["text"], s["after"] - x["at"] + 1, s["span"]["start"] - s["after"]),
+            F.element_at(marks, s["span"]["kind"] + 1))), "")
+
+    clean = F.concat(F.array_join(F.transform(F.transform(blocked(F.col("_gone")), block), clean_block), ""),
+                     F.substring(whole, F.array_max(ends) + 1, F.length(whole)))
+    found = found.withColumn("_gone", gone)
     result = found.withColumn(own, F.when(F.size("spans") > 0, clean).otherwise(whole))
     return result.select(*(F.col(n).alias(c) for c, n in zip(docs.columns, names)))
 

@@ -11,18 +11,22 @@ The network is trained in numpy on a bounded sample of labelled documents.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.llm.samples import Part, Sample, batches, endless
 from relata.llm.tables import read, unused, with_python
 
 FILTERS, WIDTH, STRIDE = 16, 5, 2
 #: Bytes in half a chunk; chunks overlap by half.
 HALF = 128
-#: The training sample: documents of each label, and half chunks of each document.
-SAMPLE_DOCUMENTS, SAMPLE_HALVES = 2000, 16
+#: Documents of each label in the training sample.
+SAMPLE_DOCUMENTS = 2000
+#: Half chunks whose responses are held at once.
+ROWS = 1024
 
 
 class Network:
@@ -42,6 +46,12 @@ class Network:
             total += np.take(self.filters[j], halves[:, j:places.stop + j:STRIDE], axis=0)
         return total
 
+    def strongest(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each filter responds most in each row, and how much."""
+        responses = self.responses(halves)
+        places = responses.argmax(axis=1)
+        return places, np.take_along_axis(responses, places[:, None], axis=1)[:, 0]
+
     def score(self, text: bytes) -> float:
         """The probability that a text is of good quality, from all of its bytes."""
         halves = split_halves(text)
@@ -75,33 +85,26 @@ def _sigmoid(x: float) -> float:
     return 1 / (1 + math.exp(-x)) if x > -500 else 0.0
 
 
-def train(texts: list[bytes], labels: list[int], steps: int = 1000, rate: float = 0.01,
-          seed: int = 0) -> Network:
+def train(parts: Iterable[Part], steps: int = 1000, rate: float = 0.01, seed: int = 0) -> Network:
     """Fit a network by gradient descent (Adam) on small batches, half of each label.
 
-    ``texts`` hold the half chunks of a document one after the other.
+    ``parts`` can be gone through again and again; each has whole texts and their labels.
     """
-    net, draw = Network(seed), np.random.default_rng(seed)
-    parts = [net.filters, net.weights, net.bias]
-    state = [(np.zeros_like(x), np.zeros_like(x)) for x in parts]
-    rows, labels = [split_halves(t) for t in texts], np.asarray(labels)
-    of_label = [np.flatnonzero(labels == label) for label in (0, 1)]
-    for step in range(1, steps + 1):
-        batch = np.concatenate([draw.choice(of, 16) for of in of_label])
-        grads = [np.zeros_like(x) for x in parts]
-        halves = np.concatenate([rows[i] for i in batch])
-        responses = net.responses(halves)
-        places = responses.argmax(axis=1)
-        peaks = np.take_along_axis(responses, places[:, None], axis=1)[:, 0]
-        back, first = np.zeros_like(peaks), 0
-        for i in batch:
-            own = slice(first, first := first + len(rows[i]))
-            back[own] = _gradient(net, peaks[own], labels[i], len(batch), grads)
-        which = np.broadcast_to(np.arange(FILTERS), places.shape)
-        line = np.arange(len(halves))[:, None]
-        for j in range(WIDTH):
-            np.add.at(grads[0][j], (halves[line, places * STRIDE + j], which), back)
-        for x, g, (mean, square) in zip(parts, grads, state):
+    net = Network(seed)
+    values = [net.filters, net.weights, net.bias]
+    state = [(np.zeros_like(x), np.zeros_like(x)) for x in values]
+    for step, batch in zip(range(1, steps + 1), batches(endless(parts), 32, seed)):
+        grads = [np.zeros_like(x) for x in values]
+        for text, label in batch:
+            halves = split_halves(text)
+            places, peaks = (np.concatenate(x) for x in zip(*(
+                net.strongest(halves[at:at + ROWS]) for at in range(0, len(halves), ROWS))))
+            back = _gradient(net, peaks, label, len(batch), grads)
+            row, which = np.nonzero(back)
+            at, back = places[row, which] * STRIDE, back[row, which]
+            for j in range(WIDTH):
+                np.add.at(grads[0][j], (halves[row, at + j], which), back)
+        for x, g, (mean, square) in zip(values, grads, state):
             mean += 0.1 * (g - mean)
             square += 0.001 * (g * g - square)
             x -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
@@ -130,36 +133,13 @@ def _gradient(net: Network, peaks: np.ndarray, label: int, batch: int,
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> Network:
     """Train on labelled documents (``labels`` has ``doc_id`` and ``quality``, 0 or 1).
 
-    The sample has up to ``SAMPLE_DOCUMENTS`` of each label, picked by a hash of their id,
-    and up to ``SAMPLE_HALVES`` half chunks of each, spread evenly over the text.  The bias is
+    The sample has the whole texts of up to ``SAMPLE_DOCUMENTS`` of each label.  The bias is
     then set for the labels' true shares.  Without examples of both labels the network
     answers their share.
     """
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(
-        F.min("quality").alias("quality"))
-    counts = {q: n for q, n in known.groupBy("quality").count().collect()}
-    chosen = None
-    for quality in (0, 1):
-        some = known.where(F.col("quality") == quality).orderBy(
-            F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-        chosen = some if chosen is None else chosen.union(some)
-
-    def spread():
-        def cut(value: bytes | None) -> bytes:
-            halves = split_halves(value or b"")
-            picked = np.unique(np.linspace(0, len(halves) - 1, SAMPLE_HALVES).astype(int))
-            return halves[picked, :HALF].tobytes()
-        return lambda texts: [[cut(t) for t in texts]]
-
-    # The sample's size is bounded, so it can be sent to every task.
-    texts = docs.select("doc_id", F.col(text).cast("binary").alias("text")).join(
-        F.broadcast(chosen), "doc_id")
-    rows = sorted(with_python(texts, "text", "bytes binary", spread).collect())
-    found = [r["quality"] for r in rows]
-    net = Network()
-    if 0 < sum(found) < len(found):
-        net = train([bytes(r["bytes"]) for r in rows], found)
-    net.bias += math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
+    sample = Sample(docs, labels, "quality", SAMPLE_DOCUMENTS, text)
+    net = train(sample) if sample.both_labels() else Network()
+    net.bias += math.log((sample.counts[1] + 1) / (sample.counts[0] + 1))
     return net
 
 
