@@ -30,11 +30,11 @@ OUTSIDE = frozenset("head nav footer aside script style noscript template iframe
 #: Class and id names of parts beside the article, as the last word of a name ("site-footer") or
 #: the first before a word for a box ("nav-list").  "has-sidebar" speaks of the layout instead.
 BOXES = r"(?:area|bar|block|box|buttons?|container|content|footer|form|header|icons|inner|items?|left|links|list|main|right|section|wrap|wrapper|\d+)"
-READERS = r"(?:comments?|disqus|replies|respond)"
-BESIDE = (r"(?:ads?|advert\w*|sponsor(?:ed|s)?|banner|promo(?:tion)?|popup|modal|cookies?|consent|notices?|alert|nav|navbar"
-          r"|navigation|menu|breadcrumbs?|sidebar|footer|masthead|share|sharing|social|related|newsletter|subscribe|login|search)")
-NAMED = r"(?!(?:has|no|with|without|is|category|tag|type|format)[_-])(?:[a-z0-9]+[_-]+)*{}(?:[_-]+" + BOXES + ")*"
-READERS_NAME, BESIDE_NAME = (re.compile(NAMED.format(words), re.I) for words in (READERS, BESIDE))
+PARTS = (r"(?:ads?|advert\w*|sponsor(?:ed|s)?|banner|promo(?:tion)?|popup|modal|cookies?|consent|notices?|alert|nav|navbar"
+         r"|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|respond|share|sharing|social"
+         r"|related|newsletter|subscribe|login|search)")
+BESIDE = re.compile(r"(?!(?:has|no|with|without|is|category|tag|type|format)[_-])(?:[a-z0-9]+[_-]+)*"
+                    + PARTS + "(?:[_-]+" + BOXES + ")*", re.I)
 #: Elements that such names never exclude.
 WHOLE = frozenset("html body main article".split())
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
@@ -46,8 +46,7 @@ class Page(HTMLParser):
 
     Paths are numbers; each follows that of the path around it, so one turn over them in
     reverse order sums up what lies below each.  Number 0 is the page without any container.
-    A form, or an element named like a part beside the article, is excluded only if it
-    doesn't hold most of the page's text: some pages lie in one form.
+    A form is excluded only if it doesn't hold most of the page's text: some pages lie in one.
     """
 
     def __init__(self, html: str):
@@ -83,9 +82,9 @@ class Page(HTMLParser):
         if tag in WHOLE:
             names = []
         in_article = tag == "header" and any(self.within(path, x) for x in ("article", "main"))
-        if tag in OUTSIDE or any(map(READERS_NAME.fullmatch, names)) or tag == "header" and not in_article:
+        if tag in OUTSIDE or any(map(BESIDE.fullmatch, names)) or tag == "header" and not in_article:
             zone = None
-        elif zone is not None and (tag in ("form", "fieldset") or any(map(BESIDE_NAME.fullmatch, names))):
+        elif zone is not None and tag in ("form", "fieldset"):
             self.zones.append(zone)
             zone = len(self.zones) - 1
         if tag in CONTAINERS:

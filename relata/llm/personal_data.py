@@ -39,6 +39,11 @@ BLOCK, FAR = 256, 2 ** 31 - 1
 PLACES = "array<struct<start:int,end:int,value:string,left:string,right:string>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, in however many places it stands."""
+    return F.transform(F.array(value), use)[0]
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each of an array's numbers the combination of all before it, 0 for the first.
 
@@ -50,16 +55,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.struct(combine(done["last"], x).alias("last"),
                         F.concat(done["before"], F.array(done["last"])).alias("before"))
 
-    blocks = F.transform(blocked(values), lambda block: F.aggregate(block, start, step))
-    ahead = F.aggregate(blocks, start, lambda done, block: step(done, block["last"]), lambda x: x["before"])
-    return F.flatten(F.zip_with(blocks, ahead, lambda block, a: F.transform(
-        block["before"], lambda x: combine(a, x))))
+    def join(blocks: Column) -> Column:
+        ahead = F.aggregate(blocks, start, lambda done, block: step(done, block["last"]), lambda x: x["before"])
+        return F.flatten(F.zip_with(blocks, ahead, lambda block, a: F.transform(
+            block["before"], lambda x: combine(a, x))))
+
+    return bound(F.transform(blocked(values), lambda block: F.aggregate(block, start, step)), join)
 
 
 def blocked(values: Column) -> Column:
     """An array in blocks of up to ``BLOCK`` elements."""
-    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(BLOCK)),
-                       lambda at: F.slice(values, at + 1, BLOCK))
+    return bound(values, lambda v: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(BLOCK)),
+        lambda at: F.slice(v, at + 1, BLOCK)))
 
 
 def places(text: Column, matches: Column, form: str) -> Column:
@@ -77,15 +85,14 @@ def places(text: Column, matches: Column, form: str) -> Column:
             F.element_at(F.split(left, r"\s"), -1).alias("left"),
             F.element_at(F.split(right, r"\s"), 1).alias("right"))
 
-    # Each array is bound to a name once, as expressions in functions are evaluated again and again.
     def found(x: Column) -> Column:
         before, values = F.slice(x["parts"], 1, F.size(x["values"])), x["values"]
         at = running(F.zip_with(before, values, lambda b, v: F.length(b) + F.length(v)), lambda a, b: a + b)
         return F.transform(F.arrays_zip(before.alias("before"), values.alias("value"), at.alias("at"), F.slice(
             x["parts"], 2, F.size(values)).alias("after")), place)
 
-    once = F.array(F.struct(F.split(text, form).alias("parts"), matches.alias("values")))
-    return F.when(F.size(matches) > 0, F.flatten(F.transform(once, found))).otherwise(F.array().cast(PLACES))
+    both = F.struct(F.split(text, form).alias("parts"), matches.alias("values"))
+    return F.when(F.size(matches) > 0, bound(both, found)).otherwise(F.array().cast(PLACES))
 
 
 def apart(tokens: Column, spans: Column) -> Column:
@@ -103,8 +110,7 @@ def apart(tokens: Column, spans: Column) -> Column:
             e["edge"]["token"] > 0) & (e["reach"] <= e["edge"]["start"]) & (FAR - e["ahead"] >= e["edge"]["end"])),
             lambda e: F.get(tokens, e["edge"]["token"] - 1))
 
-    return F.when((F.size(tokens) == 0) | (F.size(spans) == 0), tokens).otherwise(
-        F.flatten(F.transform(F.array(edges), free)))
+    return F.when((F.size(tokens) == 0) | (F.size(spans) == 0), tokens).otherwise(bound(edges, free))
 
 
 def _digits(value: Column) -> Column:
