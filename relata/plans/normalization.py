@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from relata.functions.text import over_width, trimmed_field
 from relata.operators.audit import row_audit
 from relata.operators.columns import drop_columns
+from relata.operators.discovery import minimal_dependencies, minimal_keys
 from relata.operators.quality import candidate_key_report, dependency_violations
 from relata.session import work_dir
-from relata.sources.sinks import folder_exists, overwrite, write_staged
+from relata.sources.sinks import overwrite, write_staged
+from relata.sources.store import Store
 from relata.sources.tables import read_table
 
 CUSTOMER_ATTRIBUTES = ["customername", "shipping_state", "loyalty_discount"]
@@ -148,53 +150,39 @@ def normalize(df: DataFrame, out_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-def append_day(log: DataFrame, day: dt.date, out_dir: str) -> list[tuple]:
-    """Add one day's sales to the normalized tables under ``out_dir``.
+def append_day(sales: DataFrame, day: dt.date, store: Store) -> list[tuple]:
+    """Add one day's ``sales`` to the stored customer, item and transaction tables.
 
-    The first day creates the tables.  Customer and item rows are added if they are not
-    stored yet, and of equal transactions as many as exceed the stored ones.  So a day that is
-    loaded again, with late sales or after a stopped run, adds only what is missing.  A late
-    sale that equals a stored one in every column is added only if ``log`` holds both.
+    All three change in one step.  Transactions are kept by day, so only that day's are read:
+    of equal ones as many are added as exceed the stored ones.  A day that is loaded again,
+    with late sales or after a stopped run, thus adds only what is missing.  Customer and
+    item rows are added if they are not stored yet.
     Returns the day, table name, added rows and total rows of each table.
     """
-    spark = log.sparkSession
-
-    def of_day(rows: DataFrame) -> DataFrame:
-        start = dt.datetime.combine(day, dt.time())
-        return rows.where((F.col("timestampsec") >= F.lit(start))
-                          & (F.col("timestampsec") < F.lit(start + dt.timedelta(days=1))))
-
-    def stored(rows: DataFrame, target: str) -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(target)
-
-    sales, report = split_name(of_day(log)), []
-    for name, rows in (("customers", customers(sales)), ("items", items(sales)),
-                       ("transactions", fact(sales))):
-        target, before = f"{out_dir}/{name}", 0
-        if folder_exists(spark, target):
-            table = stored(rows, target)
-            before = table.count()
-            if name != "transactions":
-                rows = rows.subtract(table)
-            else:
-                rows = rows.exceptAll(of_day(table))
-        rows.write.mode("append").parquet(target)
-        total = stored(rows, target).count()
-        report.append((day, name, total - before, total))
-    return report
-
-
-def append_days(log: DataFrame, out_dir: str) -> DataFrame:
+    split = split_name(sales)
+    new = {"customers": customers(split), "items": items(split), "transactions": fact(split)}
+    before = {name: store.rows(name) for name in new}
+    if "transactions" in store:
+        new = {name: rows.exceptAll(store.read(name, [str(day)])) if name == "transactions" else
+               rows.subtract(store.read(name)) for name, rows in new.items()}
+    new["transactions"] = new["transactions"].withColumn("_day", F.lit(str(day)))
+    store.change(new, {"transactions": "_day"}, append=True)
+    return [(day, name, store.rows(name) - before[name], store.rows(name)) for name in new]
+
+
+def append_days(log: DataFrame, store: Store) -> DataFrame:
     """Load a log into the normalized tables day by day, earliest first.
 
-    Returns ``load_date``, ``table_name``, ``added_rows`` and ``total_rows``.  Rows without
-    a time belong to no day and are left out.
+    The log is read once and dealt to days.  Returns ``load_date``, ``table_name``,
+    ``added_rows`` and ``total_rows``.  Rows without a time belong to no day and are left out.
     """
-    days = (log.select(F.to_date("timestampsec").alias("day")).where("day is not null")
-               .distinct().orderBy("day").collect())
-    return log.sparkSession.createDataFrame(
-        [row for d in days for row in append_day(log, d["day"], out_dir)],
-        "load_date date, table_name string, added_rows bigint, total_rows bigint")
+    spark, date = log.sparkSession, F.to_date("timestampsec")
+    dealt = store.staged(log.where(date.isNotNull()).withColumn("_day", date.cast("string")), "_day")
+    by_day = spark.read.schema(f"{', '.join(f'`{c}` {kind}' for c, kind in log.dtypes)}, _day string").parquet(dealt)
+    report = []
+    for day in sorted(r["_day"] for r in by_day.select("_day").distinct().collect()):
+        report += append_day(by_day.where(F.col("_day") == day).drop("_day"), dt.date.fromisoformat(day), store)
+    return spark.createDataFrame(report, "load_date date, table_name string, added_rows bigint, total_rows bigint")
 
 
 # Jobs over a data folder -----------------------------------------------------
@@ -210,7 +198,8 @@ def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the normalized tables current by adding each day's sales; report what each day adds."""
-    return append_days(_log(spark, data_dir), work_dir(spark, "append_daily_transactions"))
+    with Store(spark, work_dir(spark, "append_daily_transactions")) as store:
+        return append_days(_log(spark, data_dir), store)
 
 
 def item_price_history(df: DataFrame) -> DataFrame:
@@ -233,6 +222,19 @@ def norm_item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_price_history(read_table(spark, data_dir, "shop_transactions"))
 
 
+def norm_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minimal candidate key of the transaction log."""
+    keys = minimal_keys(_log(spark, data_dir), work_dir(spark, "norm_key_search"))
+    return spark.createDataFrame([(",".join(k),) for k in keys], "key_columns string")
+
+
+def norm_dependency_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the transaction log determine which others, but for 1% of the rows."""
+    found = minimal_dependencies(_log(spark, data_dir), work_dir(spark, "norm_dependency_search"))
+    return spark.createDataFrame([(",".join(x), a, n) for x, a, n in found],
+                                 "determinant string, dependent string, exceptions bigint")
+
+
 def norm_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and unique row counts of the transaction log."""
     return row_audit(_log(spark, data_dir))

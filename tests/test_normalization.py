@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from relata.plans import normalization as norm
+from relata.sources.store import Store
 from relata.schemas import SHOP_TRANSACTIONS
 from tests.oracle import assert_same
 
@@ -116,15 +117,16 @@ def test_lossless_check_with_null_keys(spark):
 def test_days_append_to_the_tables_of_the_whole_log(spark, data_dir, tmp_dir):
     from relata.sources.tables import read_table
     log = read_table(spark, data_dir, "shop_transactions")
-    report = norm.append_days(log, tmp_dir).collect()
+    store = Store(spark, tmp_dir)
+    report = norm.append_days(log, store).collect()
     split = norm.split_name(log)
     for name, whole in (("customers", norm.customers(split)), ("items", norm.items(split)),
                         ("transactions", norm.fact(split))):
-        table = spark.read.parquet(f"{tmp_dir}/{name}")
+        table = store.read(name)
         assert norm.multiset_compare(table, whole).first()["equal"]
         mine = [r for r in report if r.table_name == name]
         assert sum(r.added_rows for r in mine) == mine[-1].total_rows == table.count()
-    again = norm.append_days(log, tmp_dir).collect()
+    again = norm.append_days(log, store).collect()
     assert len(again) == len(report) and all(r.added_rows == 0 for r in again)
 
 
@@ -133,8 +135,9 @@ def test_late_sales_of_a_stored_day_are_added(spark, data_root, tmp_dir):
     day = log.selectExpr("to_date(min(timestampsec)) as day").first()["day"]
     rows = log.where(log.timestampsec.cast("date") == day).collect()
     first, whole = (spark.createDataFrame(x, log.schema) for x in (rows[:1], rows + rows[:1]))
+    store = Store(spark, tmp_dir)
     for delivery in (first, whole, whole):
-        norm.append_day(delivery, day, tmp_dir)
-    stored = spark.read.parquet(f"{tmp_dir}/transactions")
+        norm.append_day(delivery, day, store)
+    stored = store.read("transactions")
     assert stored.count() == len(rows) + 1 > 2
     assert norm.multiset_compare(stored, norm.fact(norm.split_name(whole))).first()["equal"]
