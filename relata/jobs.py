@@ -7,12 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relata.plans import audits, checks, cleaning, loading, normalization, sales, series
+from relata.plans import audits, checks, cleaning, loading, normalization, sales, series, trends
 from relata.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [audits, checks, cleaning, loading, normalization, sales, series, streams]
+_MODULES = [audits, checks, cleaning, loading, normalization, sales, series, trends, streams]
 
 
 def available_jobs() -> dict[str, Job]:
