@@ -35,8 +35,11 @@ def _smallest(links: DataFrame) -> DataFrame:
 
 
 def _relink(links: DataFrame, which: str) -> DataFrame:
-    """Link the neighbours b of each node a to the smallest node among a and them."""
-    return links.join(_smallest(links), "a").where(which).select(
+    """Link the neighbours b of each node a to the smallest node among a and them.
+
+    The smallest nodes are written first, so that Spark can split a node with very many links.
+    """
+    return links.join(stored(_smallest(links), "components"), "a").where(which).select(
         F.col("b").alias("a"), F.col("low").alias("b"))
 
 

@@ -156,9 +156,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")),
                    "near_duplicates")
     roots = stored(components(close_links(first, distance)), "near_duplicates")
-    rooted = first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    rooted = stored(first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")), "near_duplicates")
+    # Written before the join, so that Spark can split a component with very many members.
+    smallest = stored(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "near_duplicates")
     named = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"),
                    "near_duplicates")
     return marked.join(named, "fingerprint").select(
