@@ -1,5 +1,5 @@
 """Reusable DataFrame operators: audits, constraint checks, deduplication,
-peer fills, running totals, size-checked broadcasts and hot-key-splitting joins."""
+peer fills, running totals, and searches for keys and dependencies."""
 
 from relata.operators.audit import approx_distinct_rows, null_profile, row_audit
 from relata.operators.columns import add_columns, drop_columns, update_column

@@ -1,9 +1,9 @@
 """Constraint checks over the sales schema: keys, foreign keys, required columns, name widths.
 
 Each check returns the violations as rows; an empty result means the
-constraint holds.  Parents that are fixed-size catalogues are broadcast after
-a size check; growing parents are anti-joined with a shuffle that adaptive
-execution splits when a foreign key value is heavily repeated.
+constraint holds.  Spark broadcasts small parents by their size; others are
+anti-joined with a shuffle that adaptive execution splits when a foreign key
+value is heavily repeated.
 """
 
 from __future__ import annotations
