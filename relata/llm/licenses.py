@@ -108,11 +108,14 @@ public-domain | public domain | (?:in|into|to) the public domain
 proprietary | proprietary | proprietary and confidential|proprietary licen[sc]e
 """
 
-#: Stands before a licence's short label, which need not hold the keyword of its name.
-SPDX = "spdx-license-identifier:"
+#: These stand before a licence's short label, which need not hold the keyword of its name.
+SPDX, UNDER = "spdx-license-identifier:", "licensed under"
+#: What may follow a label, as in "GPL-3.0-or-later".
+LATER = r"(?:-only|-or-later|\+)?(?![\w-]|\.\w)"
 #: Priority, confidence and expression of each kind of statement about a licence.
 STATEMENTS = (
-    (3, 1.0, SPDX + r"\s*(?:{label}(?![\w.-])|{name})"),
+    (3, 1.0, SPDX + r"\s*(?:{label}" + LATER + r"|{name})"),
+    (2, 0.95, r"licensed\s+under\s+(?:the\s+|an?\s+)?{label}" + LATER),
     (2, 0.95, r"(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available|placed)"
               r"\s+(?:\w+\s+){{0,2}}?(?:under\s+)?(?:(?:the\s+)?terms\s+of\s+)?(?:the\s+|an?\s+)?(?:{name})"),
     (1, 0.8, r"{name}"),
@@ -148,7 +151,7 @@ class Scanner:
                     .replace(" ", r"\s++"))
             for priority, confidence, form in STATEMENTS:
                 whole = form.format(label=re.escape(label), name=name)
-                key = SPDX if form.startswith(SPDX) else keyword
+                key = SPDX if form.startswith(SPDX) else UNDER if form.startswith(r"licensed\s") else keyword
                 self.signatures.setdefault(key, []).append(Signature(
                     label, priority, confidence, re.compile(rf"(?<![\w-])(?:{whole})(?![\w-])")))
         self.keywords = ahocorasick.Automaton()
