@@ -24,6 +24,7 @@ from relata.schemas import (
 from relata.session import checkpoint_root, source_key, work_dir
 from relata.sources.csv import load_csv
 from relata.sources.sinks import overwrite, replace_all, write_staged
+from relata.sources.store import Store
 from relata.sources.tables import read_table
 
 #: Rejection reasons, in the order they are tested.
@@ -154,22 +155,20 @@ def load_sales_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both daily series under their declared schemas; audit rows against unique rows."""
-    out = work_dir(spark, "load_daily_series")
-    targets = {t: f"{out}/{t}" for t in SERIES_TABLES}
-    stored = load_typed({t: read_table(spark, data_dir, t) for t in SERIES_TABLES}, targets)
-    written = {t: stored[target] for t, target in targets.items()}
-    return reduce(DataFrame.unionByName, [
-        row_audit(df).select(F.lit(name).alias("table_name"), "rows", "distinct_rows")
-        for name, df in written.items()])
+    with Store(spark, work_dir(spark, "load_daily_series")) as store:
+        store.change({t: read_table(spark, data_dir, t) for t in SERIES_TABLES})
+        return reduce(DataFrame.unionByName, [
+            row_audit(store.read(t)).select(F.lit(t).alias("table_name"), "rows", "distinct_rows")
+            for t in SERIES_TABLES])
 
 
 def reload_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the stored copy of ``property_sales`` kept for ``data_dir`` (twice over
     the same target is the same as once)."""
     source = spark.read.schema(PROPERTY_SALES).parquet(f"{data_dir.rstrip('/')}/property_sales.parquet")
-    name = source_key(data_dir)
-    target = f"{checkpoint_root(spark)}/relata/stored_tables/{name}/property_sales"
-    return reload(source, target)
+    with Store(spark, f"{checkpoint_root(spark)}/relata/stored_tables/{source_key(data_dir)}") as store:
+        store.change({"property_sales": source})
+        return store.read("property_sales")
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------
