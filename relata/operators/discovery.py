@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -79,37 +80,68 @@ def minimal_dependencies(df: DataFrame, staging_root: str, share: float = 0.01)
 
     Returns each minimal determinant, the column that it determines, and the number of rows
     to leave out.  Within rows equal in the determinant, all but those with the commonest
-    value must go.  Each width of determinants is one job; those that contain a smaller
-    determinant of the same column are not tested.  NULL equals NULL.
+    value must go.  NULL equals NULL.
+
+    Determinants are tried by width, and none that contains a smaller one of the same column.
+    Where a column splits the groups of equal rows into many more groups, at least one row
+    must go for each group more.  That bound rules out most pairs without looking at values.
     """
     names = df.columns
-    values = write_staged(df.groupBy(*names).agg(F.count("*").alias("_copies")), staging_root, "counted-rows")
-    total = values.agg(F.sum("_copies")).first()[0] or 0
+    counted = df.groupBy(*names).agg(F.count("*").alias("_copies"))
+    rows = write_staged(counted.select("_copies", *(
+        F.xxhash64(F.lit(2 * i + half), f"`{c}`", F.col(f"`{c}`").isNull()).alias(f"h{half}_{i}")
+        for i, c in enumerate(names) for half in (0, 1))), staging_root, "hashed-rows")
+    total = rows.agg(F.sum("_copies")).first()[0] or 0
+    allowed, sizes = share * total, {}
     found: list[tuple[frozenset[int], int, int]] = []
+
+    def possible(pairs: list[tuple]) -> list[tuple]:
+        """The pairs that the known group counts don't rule out; more columns never give fewer groups."""
+        return [(x, a) for x, a in pairs
+                if max((n for y, n in sizes.items() if y <= x | {a}), default=0) - sizes[x] <= allowed]
+
     for width in range(1, len(names)):
-        sets = {frozenset(x): [a for a in range(len(names)) if a not in x and not any(
-            y <= set(x) and b == a for y, b, _ in found)] for x in combinations(range(len(names)), width)}
-        sets = {x: dependents for x, dependents in sets.items() if dependents}
-        if not sets:
-            break
-        for x, a, exceptions in _exceptions(values, sets):
-            if exceptions <= share * total:
-                found.append((x, a, exceptions))
+        pairs = [(frozenset(x), a) for x in combinations(range(len(names)), width) for a in range(len(names))
+                 if a not in x and not any(y <= set(x) and b == a for y, b, _ in found)]
+        sizes |= _group_counts(rows, {x for x, _ in pairs} - sizes.keys())
+        pairs = possible(pairs)
+        sizes |= _group_counts(rows, {x | {a} for x, a in pairs} - sizes.keys())
+        found += [(x, a, n) for (x, a), n in _exceptions(rows, possible(pairs)).items() if n <= allowed]
     return [([names[i] for i in _bits(x)], names[a], n) for x, a, n in found]
 
 
-def _exceptions(values: DataFrame, sets: dict[frozenset[int], list[int]]) -> list[tuple]:
-    """The rows to leave out for each column set and each of its possible dependents."""
-    names, order = values.columns, list(sets)
-    tested = F.explode(F.array(*(
-        F.struct(F.lit(n).alias("number"), *_hashes([names[i] for i in _bits(x)]),
-                 F.array(*(F.struct(F.lit(a).alias("column"), F.xxhash64(f"`{names[a]}`", F.col(f"`{names[a]}`").isNull())
-                                    .alias("value")) for a in sets[x])).alias("dependents"))
-        for n, x in enumerate(order))))
-    pairs = values.select("_copies", tested.alias("of")).select(
-        "_copies", "of.number", "of.h1", "of.h2", F.explode("of.dependents").alias("of")).select(
-        "_copies", "number", "h1", "h2", "of.column", "of.value")
-    common = (pairs.groupBy("number", "h1", "h2", "column", "value").agg(F.sum("_copies").alias("rows"))
-              .groupBy("number", "h1", "h2", "column").agg((F.sum("rows") - F.max("rows")).alias("exceptions")))
-    return [(order[r["number"]], r["column"], r["exceptions"]) for r in
-            common.groupBy("number", "column").agg(F.sum("exceptions").alias("exceptions")).collect()]
+def _equal_in(rows: DataFrame, mask: str) -> list[Column]:
+    """128 bits that are equal for rows equal in all columns whose bits ``mask`` has."""
+    columns = [c[3:] for c in rows.columns if c.startswith("h0_")]
+    return [reduce(Column.bitwiseXOR, (F.when(F.col(mask).bitwiseAND(1 << int(i)) != 0, F.col(f"h{half}_{i}")).otherwise(0)
+                                       for i in columns)).alias(f"h{half}") for half in (0, 1)]
+
+
+def _mask(columns: frozenset[int]) -> int:
+    return sum(1 << i for i in columns)
+
+
+def _group_counts(rows: DataFrame, sets: set[frozenset[int]]) -> dict[frozenset[int], int]:
+    """The number of groups of equal rows for each set of columns."""
+    if not sets:
+        return {}
+    masks = {_mask(x): x for x in sets}
+    dealt = rows.withColumn("mask", F.explode(F.lit(sorted(masks)).cast("array<bigint>")))
+    groups = dealt.select("mask", *_equal_in(rows, "mask")).distinct().groupBy("mask").count()
+    return dict.fromkeys(sets, 0) | {masks[r["mask"]]: r["count"] for r in groups.collect()}
+
+
+def _exceptions(rows: DataFrame, pairs: list[tuple[frozenset[int], int]]) -> dict[tuple, int]:
+    """The rows to leave out for each pair of a column set and a column that it may determine."""
+    if not pairs:
+        return {}
+    tested = F.explode(F.array(*(F.struct(F.lit(_mask(x)).cast("bigint").alias("mask"), F.lit(a).alias("column"))
+                                 for x, a in pairs)))
+    dealt = rows.withColumn("of", tested).select("*", "of.*")
+    value = F.coalesce(*(F.when(F.col("column") == a, F.col(f"h0_{a}")) for a in sorted({a for _, a in pairs})))
+    common = (dealt.select("_copies", "mask", "column", *_equal_in(rows, "mask"), value.alias("value"))
+              .groupBy("mask", "column", "h0", "h1", "value").agg(F.sum("_copies").alias("rows"))
+              .groupBy("mask", "column", "h0", "h1").agg((F.sum("rows") - F.max("rows")).alias("exceptions")))
+    sums = {(r["mask"], r["column"]): r["exceptions"] for r in
+            common.groupBy("mask", "column").agg(F.sum("exceptions").alias("exceptions")).collect()}
+    return {(x, a): sums[_mask(x), a] for x, a in pairs if (_mask(x), a) in sums}
