@@ -27,7 +27,8 @@ from relata.operators.dedup import keep_first
 from relata.operators.fill import fill_from_peers, peer_value_conflicts
 from relata.schemas import PROPERTY_SALES_COLUMNS
 from relata.session import work_dir
-from relata.sources.sinks import overwrite, write_staged
+from relata.sources.sinks import write_staged
+from relata.sources.store import Store
 from relata.sources.tables import read_table
 
 #: Columns that identify one sale when deduplicating.
@@ -161,20 +162,22 @@ def null_address_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     return count(before, "before_fill").unionByName(count(after, "after_fill"))
 
 
-def clean_stored_sales(spark: SparkSession, target: str, out_dir: str) -> DataFrame:
-    """Clean the property sales stored at ``target`` and replace its contents.
+def clean_stored_sales(store: Store, name: str = "property_sales") -> DataFrame:
+    """Clean the stored property sales and replace the table's contents.
 
-    Writes the quarantine of unparsable dates and the before/after NULL address
-    counts under ``out_dir`` and writes the cleaned rows beside the target before
-    it replaces it; a failure leaves the stored table unchanged.
+    In the same step the store gets ``unparsed_sale_dates``, the quarantine of sale dates,
+    and ``null_addresses``, the counts of missing addresses before and after the fill.  A
+    run that fails or is stopped leaves all three tables as they were.
     """
-    stored = spark.read.parquet(target)
-    unparsed_sale_dates(stored).write.mode("overwrite").parquet(f"{out_dir}/quarantine_saledate")
-    dated = standardize_sale_dates(stored)
-    filled = fill_addresses(dated)
-    null_address_counts(dated, filled).write.mode("overwrite").parquet(f"{out_dir}/null_addresses")
-    cleaned = deduplicate_sales(recode_vacant_flag(split_addresses(filled)))
-    return overwrite(cleaned, target)
+    raw = store.read(name)
+    dated = standardize_sale_dates(raw)
+    filled = write_staged(fill_addresses(dated), store.scratch(), "filled")
+    store.change({
+        name: deduplicate_sales(recode_vacant_flag(split_addresses(filled))),
+        "unparsed_sale_dates": unparsed_sale_dates(raw),
+        "null_addresses": null_address_counts(dated, filled),
+    })
+    return store.read(name)
 
 
 def prices_by_city(df: DataFrame) -> DataFrame:
@@ -281,10 +284,9 @@ def clean_address_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw sales as a table, clean it, and replace the table's contents."""
-    out = work_dir(spark, "clean_property_sales")
-    target = f"{out}/property_sales"
-    overwrite(_sales(spark, data_dir), target)
-    return clean_stored_sales(spark, target, out)
+    with Store(spark, work_dir(spark, "clean_property_sales")) as store:
+        store.change({"property_sales": _sales(spark, data_dir)})
+        return clean_stored_sales(store)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

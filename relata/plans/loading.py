@@ -71,9 +71,10 @@ def check_table(df: DataFrame, spec: TableConstraints,
 def load_constrained(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Load the sales tables parents first under their constraints.
 
-    Each table is written once to ``<out_dir>/<table>``, partitioned by
-    ``status``: ``status=accepted`` holds the clean rows (one per collapsed row),
-    ``status=rejected`` holds the quarantined rows with their ``reason``.  The
+    The tables are kept in the :class:`Store` at ``out_dir``, each in two parts:
+    ``accepted`` holds the clean rows (one per collapsed row), ``rejected`` the
+    quarantined rows with their ``reason``.  All tables change in one step, so a load
+    that fails or is stopped at any table leaves every one as it was.  The
     ``rows`` column counts the input rows an entry stands for, so extra copies
     of an accepted row appear once as a ``duplicate_row`` rejection.  Children
     are checked against the accepted rows of their parents as written, which
@@ -82,45 +83,47 @@ def load_constrained(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     Returns one row per table: ``table_name, loaded_rows, rejected_rows``; the
     two counts add up to the input row count.
     """
-    accepted: dict[str, DataFrame] = {}
-    counts = []
-    for spec in SALES_CONSTRAINTS:
-        df = tables[spec.name]
-        cols = df.columns
-        checked = check_table(df, spec, accepted, f"{out_dir}/_staging")
-        entry = F.struct(
-            F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-            F.col("reason"),
-            F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.col("_copies")).cast("bigint").alias("rows"))
-        extra_copies = F.when(
-            F.col("reason").isNull() & (F.col("_copies") > 1),
-            F.struct(F.lit("rejected").alias("status"), F.lit(DUPLICATE_ROW).alias("reason"),
-                     (F.col("_copies") - 1).cast("bigint").alias("rows")))
-        outcomes = (checked.select(*cols, F.explode(F.array_compact(F.array(entry, extra_copies))).alias("_o"))
-                           .select(*cols, "_o.reason", "_o.rows", "_o.status"))
-        path = f"{out_dir}/{spec.name}"
-        (outcomes.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                 .partitionBy("status").parquet(path))
-        written = df.sparkSession.read.schema(outcomes.schema).parquet(path)
-        accepted[spec.name] = written.where(F.col("status") == "accepted").select(*cols)
-        counts.append(written.agg(
-            F.lit(spec.name).alias("table_name"),
-            F.coalesce(F.sum(F.when(F.col("status") == "accepted", F.col("rows"))), F.lit(0))
-             .cast("bigint").alias("loaded_rows"),
-            F.coalesce(F.sum(F.when(F.col("status") == "rejected", F.col("rows"))), F.lit(0))
-             .cast("bigint").alias("rejected_rows")))
+    with Store(tables[SALES_CONSTRAINTS[0].name].sparkSession, out_dir) as store:
+        version, loaded, accepted, counts = store.version(), {}, {}, []
+        for spec in SALES_CONSTRAINTS:
+            outcomes = load_outcomes(tables[spec.name], spec, accepted, store.scratch())
+            folder = store.staged(outcomes, "status")
+            loaded[spec.name] = store.described(folder, outcomes.schema, "status")
+            written = store.spark.read.schema(outcomes.schema).parquet(folder)
+            accepted[spec.name] = written.where("status = 'accepted'").select(*tables[spec.name].columns)
+            counts.append(written.agg(F.lit(spec.name).alias("table_name"), *(
+                F.coalesce(F.sum(F.when(F.col("status") == status, F.col("rows"))), F.lit(0)).cast("bigint").alias(name)
+                for status, name in (("accepted", "loaded_rows"), ("rejected", "rejected_rows")))))
+        store.commit(version, loaded)
     return reduce(DataFrame.unionByName, counts)
 
 
+def load_outcomes(df: DataFrame, spec: TableConstraints, accepted_parents: dict[str, DataFrame],
+                  staging_root: str) -> DataFrame:
+    """The entries of one table's load: its columns, ``reason``, ``rows`` and ``status``."""
+    cols = df.columns
+    checked = check_table(df, spec, accepted_parents, staging_root)
+    entry = F.struct(
+        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.col("reason"),
+        F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.col("_copies")).cast("bigint").alias("rows"))
+    extra_copies = F.when(
+        F.col("reason").isNull() & (F.col("_copies") > 1),
+        F.struct(F.lit("rejected").alias("status"), F.lit(DUPLICATE_ROW).alias("reason"),
+                 (F.col("_copies") - 1).cast("bigint").alias("rows")))
+    return (checked.select(*cols, F.explode(F.array_compact(F.array(entry, extra_copies))).alias("_o"))
+                   .select(*cols, "_o.reason", "_o.rows", "_o.status"))
+
+
 def load_related_csv(spark: SparkSession, paths: dict[str, str], out_dir: str,
                      multiline: bool = True) -> DataFrame:
     """Load the sales tables from headed CSV files (``paths`` maps table name to
     files) by position into their declared schemas, then apply
     :func:`load_constrained`.  A malformed file fails the whole load before any
     table is written."""
-    staged = {name: load_csv(spark, paths[name], SCHEMAS[name], f"{out_dir}/_csv", multiline)
-              for name in SALES_TABLES}
-    return load_constrained(staged, out_dir)
+    with Store(spark, out_dir) as store:
+        return load_constrained({name: load_csv(spark, paths[name], SCHEMAS[name], store.scratch(), multiline)
+                                 for name in SALES_TABLES}, out_dir)
 
 
 def load_typed(sources: dict[str, DataFrame], targets: dict[str, str]) -> dict[str, DataFrame]:

@@ -21,7 +21,7 @@ from relata.operators.columns import drop_columns
 from relata.operators.discovery import minimal_dependencies, minimal_keys
 from relata.operators.quality import candidate_key_report, dependency_violations
 from relata.session import work_dir
-from relata.sources.sinks import overwrite, write_staged
+from relata.sources.sinks import write_staged
 from relata.sources.store import Store
 from relata.sources.tables import read_table
 
@@ -118,36 +118,25 @@ def lossless_join_check(df: DataFrame) -> DataFrame:
                    F.lit(True)).alias("lossless"))
 
 
-def normalize(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write the customer, item and fact tables under ``out_dir``; report their sizes.
+def normalize(df: DataFrame, store: Store) -> DataFrame:
+    """Store the customer, item and transaction tables of a log; report their sizes.
 
-    Also writes the input audit (rows against unique rows) and the customer
-    ids and items whose attributes conflict.  The full log is shuffled three
-    times: for the audit, for the distinct customer attribute rows and for the
-    items.  The customer dimension and the customer conflicts both derive from
-    the staged attribute rows, and the item conflicts from the written item
-    table, since both are far smaller than the log.
+    The same step stores ``input_audit`` (rows against unique rows), ``customer_conflicts``
+    and ``item_conflicts`` (keys whose attributes vary).  The full log is shuffled three
+    times: for the audit, for the distinct customer attribute rows and for the items.  All
+    else derives from those rows, which are far fewer than the log's.
     """
-    spark = df.sparkSession
-    row_audit(df).write.mode("overwrite").parquet(f"{out_dir}/input_audit")
-    attributes = write_staged(df.select("customerid", *CUSTOMER_ATTRIBUTES).distinct(),
-                              f"{out_dir}/_staging", "customer_attributes")
-    (attributes.groupBy("customerid").agg(F.count(F.lit(1)).alias("variants"))
-               .where(F.col("variants") > 1)
-               .write.mode("overwrite").parquet(f"{out_dir}/customer_conflicts"))
-    written = {
-        "customers": overwrite(customers(split_name(attributes)), f"{out_dir}/customers"),
-        "items": overwrite(items(df), f"{out_dir}/items"),
-        "transactions": overwrite(fact(df), f"{out_dir}/transactions"),
-    }
-    (written["items"].groupBy("item").agg(F.count(F.lit(1)).alias("variants"))
-                     .where(F.col("variants") > 1)
-                     .write.mode("overwrite").parquet(f"{out_dir}/item_conflicts"))
-    frames = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(name).alias("table_name"), "rows")
-              for name, path in [("customers", f"{out_dir}/customers"), ("items", f"{out_dir}/items"),
-                                 ("transactions", f"{out_dir}/transactions")]]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    attributes = write_staged(df.select("customerid", *CUSTOMER_ATTRIBUTES).distinct(), store.scratch(), "customers")
+    priced = write_staged(items(df), store.scratch(), "items")
+
+    def conflicts(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count(F.lit(1)).alias("variants")).where("variants > 1")
+
+    store.change({"customers": customers(split_name(attributes)), "items": priced, "transactions": fact(df),
+                  "input_audit": row_audit(df), "customer_conflicts": conflicts(attributes, "customerid"),
+                  "item_conflicts": conflicts(priced, "item")})
+    return df.sparkSession.createDataFrame([(name, store.rows(name)) for name in ("customers", "items", "transactions")],
+                                           "table_name string, rows bigint")
 
 
 def append_day(sales: DataFrame, day: dt.date, store: Store) -> list[tuple]:
@@ -193,7 +182,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer, item and fact tables of the transaction log; report their sizes."""
-    return normalize(_log(spark, data_dir), work_dir(spark, "normalize_transactions"))
+    with Store(spark, work_dir(spark, "normalize_transactions")) as store:
+        return normalize(_log(spark, data_dir), store)
 
 
 def append_daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

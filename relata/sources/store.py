@@ -73,10 +73,14 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def scratch(self) -> str:
+        """The path of a new folder.  What is written there goes with this run, unless a table needs it."""
+        self.made.append(f"{self.root}/rows/{uuid.uuid4().hex}")
+        return self.made[-1]
+
     def staged(self, df: DataFrame, by: str | None = None) -> str:
         """Write rows to a new folder that no table has yet, in one subfolder for each value of ``by``."""
-        folder = f"{self.root}/rows/{uuid.uuid4().hex}"
-        self.made.append(folder)
+        folder = self.scratch()
         (df.write.partitionBy(by) if by else df.write).parquet(folder)
         return folder
 
@@ -90,21 +94,22 @@ class Store:
         version, new = self.version(), {}
         for name, df in tables.items():
             column = (by or {}).get(name)
-            folder = self.staged(df, column)
-            schema = df.drop(column).schema if column else df.schema
-            if column:
-                found = self.spark.read.schema(StructType([*schema, df.schema[column]])).parquet(folder)
-                counts = {r[0]: r[1] for r in found.groupBy(column).count().collect()}
-                parts = {p: [{"folder": f"{folder}/{column}={p}", "rows": n}] for p, n in counts.items()}
-            else:
-                n = self.spark.read.schema(schema).parquet(folder).count()
-                parts = {"": [{"folder": folder, "rows": n}]}
-            old = version["tables"].get(name, {"parts": {}})["parts"]
+            new[name] = self.described(self.staged(df, column), df.schema, column)
+            parts, old = new[name]["parts"], version["tables"].get(name, {"parts": {}})["parts"]
             if append:
                 parts = {p: old.get(p, []) + [x for x in new_ if x["rows"] or p not in old] for p, new_ in parts.items()}
-            new[name] = {"schema": schema.jsonValue(), "parts": (old | parts) if column or append else parts}
+            new[name]["parts"] = (old | parts) if column or append else parts
         self.commit(version, new)
 
+    def described(self, folder: str, schema: StructType, by: str | None = None) -> dict:
+        """What a version says of a table whose rows :meth:`staged` wrote to ``folder``."""
+        rows = self.spark.read.schema(schema).parquet(folder)
+        if by is None:
+            return {"schema": schema.jsonValue(), "parts": {"": [{"folder": folder, "rows": rows.count()}]}}
+        return {"schema": rows.drop(by).schema.jsonValue(),
+                "parts": {r[0]: [{"folder": f"{folder}/{by}={r[0]}", "rows": r[1]}]
+                          for r in rows.groupBy(by).count().collect()}}
+
     def commit(self, version: dict, tables: dict) -> None:
         """Publish the version that follows ``version``; fail if another writer already did."""
         number = version["number"] + 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from relata.plans import cleaning
 from relata.schemas import PROPERTY_SALES, PROPERTY_SALES_COLUMNS
+from relata.sources.store import Store
 from tests.oracle import assert_same
 
 CASES = [
@@ -84,13 +85,13 @@ def test_deduplicate_keeps_smallest_text_id_and_is_idempotent(spark):
 def test_full_clean_finds_duplicates_only_after_fill(spark, tmp_dir):
     rows = [sale("1", date="March 7, 2019"), sale("2", address=None, date="MARCH 07, 2019"),
             sale("3", parcel="Z", address=None)]
-    target = f"{tmp_dir}/stored"
-    frame(spark, rows).write.parquet(target)
-    out = cleaning.clean_stored_sales(spark, target, f"{tmp_dir}/out")
+    with Store(spark, tmp_dir) as store:
+        store.change({"property_sales": frame(spark, rows)})
+        out = cleaning.clean_stored_sales(store)
     got = sorted((r.uniqueid, r.propertysplitcity, r.soldasvacant, r.saledate) for r in out.collect())
     assert got == [("1", "X", "No", "2019-03-07"), ("3", None, "No", "2019-03-07")]
-    assert len(spark.read.parquet(target).columns) == 21
-    counts = {r.stage: r.null_addresses for r in spark.read.parquet(f"{tmp_dir}/out/null_addresses").collect()}
+    assert len(out.columns) == 21 and store.rows("unparsed_sale_dates") == 0
+    counts = {r.stage: r.null_addresses for r in store.read("null_addresses").collect()}
     assert counts == {"before_fill": 2, "after_fill": 1}
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from relata.plans import loading
 from relata.schemas import SALES_CONSTRAINTS, SCHEMAS
 from relata.sources.csv import load_csv, write_csv
+from relata.sources.store import Store
 from tests.oracle import assert_same
 
 
@@ -55,13 +56,30 @@ def test_rejection_cascades_to_children(spark, tmp_dir):
     assert counts["buyer"] == (1, 4)
     assert counts["order_header"] == (1, 2)
     assert counts["orderdetail"] == (1, 1)
-    rejected = spark.read.parquet(f"{tmp_dir}/buyer").where("status = 'rejected'")
+    rejected = Store(spark, tmp_dir).read("buyer", ["rejected"])
     reasons = {r.reason for r in rejected.collect()}
     assert reasons == {"duplicate_key", "duplicate_row", "null_required"}
     for name, (loaded, rejected) in counts.items():
         assert loaded + rejected == tables[name].count()
 
 
+def test_a_load_that_fails_at_one_table_leaves_all_as_they_were(spark, tmp_dir):
+    tables = _empty_sales(spark)
+    tables["buyer"] = spark.createDataFrame([(1, "a")], SCHEMAS["buyer"])
+    loading.load_constrained(tables, tmp_dir)
+    before = Store(spark, tmp_dir).version()
+    folders = sorted(os.listdir(f"{tmp_dir}/rows"))
+    last = SALES_CONSTRAINTS[-1]
+    tables["buyer"] = spark.createDataFrame([(1, "b"), (2, "c")], SCHEMAS["buyer"])
+    tables[last.name] = spark.range(1).select(*(
+        F.raise_error(F.lit("broken")).cast(f.dataType).alias(f.name) for f in SCHEMAS[last.name].fields))
+    with pytest.raises(Exception, match="broken"):
+        loading.load_constrained(tables, tmp_dir)
+    store = Store(spark, tmp_dir)
+    assert store.version() == before and [r.customername for r in store.read("buyer", ["accepted"]).collect()] == ["a"]
+    assert sorted(os.listdir(f"{tmp_dir}/rows")) == folders and len(folders) == 1  # empty tables need none
+
+
 def test_typed_load_failure_leaves_targets_unchanged(spark, tmp_dir):
     good = spark.createDataFrame([(1,)], "x int")
     target_a, target_b = f"{tmp_dir}/a", f"{tmp_dir}/b"

@@ -81,12 +81,13 @@ def test_normalize_writes_tables_and_conflicts(spark, tmp_dir):
     rows = [tx("1", "Ana Ruiz"), tx("1", "Ana Ruiz"), tx("2", "Ana Ruiz", state="T"),
             tx("3", "Bo Li", cid="C2", item="I2", price=2.0), tx("4", "Bo Li", cid="C2", item="I2", price=2.5)]
     df = spark.createDataFrame(rows, SHOP_TRANSACTIONS)
-    counts = {r.table_name: r.rows for r in norm.normalize(df, tmp_dir).collect()}
+    with Store(spark, tmp_dir) as store:
+        counts = {r.table_name: r.rows for r in norm.normalize(df, store).collect()}
     assert counts == {"customers": 3, "items": 3, "transactions": 5}
-    cust = {(r.customerid, r.variants) for r in spark.read.parquet(f"{tmp_dir}/customer_conflicts").collect()}
-    item = {(r.item, r.variants) for r in spark.read.parquet(f"{tmp_dir}/item_conflicts").collect()}
+    cust = {(r.customerid, r.variants) for r in store.read("customer_conflicts").collect()}
+    item = {(r.item, r.variants) for r in store.read("item_conflicts").collect()}
     assert cust == {("C1", 2)} and item == {("I2", 2)}
-    audit = spark.read.parquet(f"{tmp_dir}/input_audit").collect()[0]
+    audit = store.read("input_audit").collect()[0]
     assert (audit.rows, audit.distinct_rows) == (5, 4)
 
 
