@@ -25,6 +25,8 @@ PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all r
 
 #: Label | keyword | expression for the licence's name, all in lower case.  Every name that the
 #: expression finds holds the keyword.  A space stands for any white space, as notices are wrapped.
+#: VERSION stands for a version number, which is added to the label.  Links and the sentences
+#: with which well-known licences begin count as names.
 NAMES = r"""
 apache-2.0 | apache | apache(?: software)? licen[sc]e,?(?: \(?(?:version|v\.?)? ?2(?:\.0)?\)?)|apache[- ]2(?:\.0)?
 apache-1.1 | apache | apache(?: software)? licen[sc]e,?(?: version)? 1\.1
@@ -86,17 +88,25 @@ odc-by-1.0 | attribution | open data commons attribution licen[sc]e
 pddl-1.0 | public domain ded | public domain dedication and licen[sc]e
 ogl-3.0 | open government | open government licen[sc]e
 cc0-1.0 | cc | cc0(?:[- ]1\.0)?|cc zero
-cc-by-nc-nd-4.0 | cc | cc[- ]by-nc-nd(?:[- ]4\.0)?
-cc-by-nc-nd-3.0 | cc | cc[- ]by-nc-nd[- ]3\.0
-cc-by-nc-sa-4.0 | cc | cc[- ]by-nc-sa(?:[- ]4\.0)?
-cc-by-nc-sa-3.0 | cc | cc[- ]by-nc-sa[- ]3\.0
-cc-by-nc-4.0 | cc | cc[- ]by-nc(?:[- ]4\.0)?
-cc-by-nc-3.0 | cc | cc[- ]by-nc[- ]3\.0
-cc-by-nd-4.0 | cc | cc[- ]by-nd(?:[- ]4\.0)?
-cc-by-sa-4.0 | cc | cc[- ]by-sa(?:[- ]4\.0)?
-cc-by-sa-3.0 | cc | cc[- ]by-sa[- ]3\.0
-cc-by-4.0 | cc | cc[- ]by[- ]4\.0
-cc-by-3.0 | cc | cc[- ]by[- ]3\.0
+cc-by-nc-nd | cc | cc[- ]by-nc-nd(?:[- ]VERSION)?
+cc-by-nc-sa | cc | cc[- ]by-nc-sa(?:[- ]VERSION)?
+cc-by-nc | cc | cc[- ]by-nc(?:[- ]VERSION)?
+cc-by-nd | cc | cc[- ]by-nd(?:[- ]VERSION)?
+cc-by-sa | cc | cc[- ]by-sa(?:[- ]VERSION)?
+cc-by | cc | cc[- ]by[- ]VERSION
+cc-by-nc-nd | creativecommons.org | creativecommons\.org/licenses/by-nc-nd(?:/VERSION)?
+cc-by-nc-sa | creativecommons.org | creativecommons\.org/licenses/by-nc-sa(?:/VERSION)?
+cc-by-nc | creativecommons.org | creativecommons\.org/licenses/by-nc(?:/VERSION)?
+cc-by-nd | creativecommons.org | creativecommons\.org/licenses/by-nd(?:/VERSION)?
+cc-by-sa | creativecommons.org | creativecommons\.org/licenses/by-sa(?:/VERSION)?
+cc-by | creativecommons.org | creativecommons\.org/licenses/by(?:/VERSION)?
+cc0 | creativecommons.org | creativecommons\.org/publicdomain/zero(?:/VERSION)?
+apache-2.0 | apache.org | apache\.org/licenses/license-2\.0
+gpl | gnu.org | gnu\.org/licenses/gpl(?:-VERSION)?
+lgpl | gnu.org | gnu\.org/licenses/lgpl(?:-VERSION)?
+agpl | gnu.org | gnu\.org/licenses/agpl(?:-VERSION)?
+mpl | mozilla.org | mozilla\.org/mpl(?:/VERSION)?
+mit | opensource.org | opensource\.org/licen[sc]es?/mit
 cc-by-nc-sa | creative | creative commons attribution[- ]non-?commercial[- ]share-?alike
 cc-by-nc-nd | creative | creative commons attribution[- ]non-?commercial[- ]no-?deriv(?:ative)?s
 cc-by-nc | creative | creative commons attribution[- ]non-?commercial
@@ -106,6 +116,11 @@ cc-by | creative | creative commons attribution(?: licen[sc]e)?
 creative-commons | creative | creative commons licen[sc]e
 public-domain | public domain | (?:in|into|to) the public domain
 proprietary | proprietary | proprietary and confidential|proprietary licen[sc]e
+mit | free of charge | permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+bsl-1.0 | free of charge | permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+isc | without fee | permission to use, copy, modify,?(?: and/or| and)? distribute this software for any purpose with or without fee is hereby granted
+bsd | source and binary | redistribution and use in source and binary forms, with or without modification, are permitted
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
 """
 
 #: These stand before a licence's short label, which need not hold the keyword of its name.
@@ -114,7 +129,8 @@ SPDX, UNDER = "spdx-license-identifier:", "licensed under"
 LATER = r"(?:-only|-or-later|\+)?(?![\w-]|\.\w)"
 #: Priority, confidence and expression of each kind of statement about a licence.
 STATEMENTS = (
-    (3, 1.0, SPDX + r"\s*(?:{label}" + LATER + r"|{name})"),
+    # A mark may be followed by several licences, as in "Apache-2.0 OR MIT"; each is detected by itself.
+    (3, 1.0, SPDX + r"\s*+(?:[\w.+()-]++\s++(?:or|and|with)\s++)*\(*(?P<part>{label}" + LATER + r"|{name})"),
     (2, 0.95, r"licensed\s+under\s+(?:the\s+|an?\s+)?{label}" + LATER),
     (2, 0.95, r"(?:licen[sc]ed|released|distributed|published|provided|(?:made )?available|placed)"
               r"\s+(?:\w+\s+){{0,2}}?(?:under\s+)?(?:(?:the\s+)?terms\s+of\s+)?(?:the\s+|an?\s+)?(?:{name})"),
@@ -139,6 +155,12 @@ class Found(NamedTuple):
     confidence: float
 
 
+def version(match: re.Match) -> str:
+    """The version that a name gives, as the end of a label."""
+    number = match.groupdict().get("version")
+    return f"-{number}" if number else ""
+
+
 class Scanner:
     """All signatures, by the keyword that lets them run."""
 
@@ -148,7 +170,7 @@ class Scanner:
             label, keyword, name = line.split(" | ", 2)
             # Possessive, so that long runs of white space stay linear.
             name = (name.replace("[- ]", r"(?:-|\s++)").replace(" ?", r"\s*+")
-                    .replace(" ", r"\s++"))
+                    .replace(" ", r"\s++").replace("VERSION", r"(?P<version>[1-4]\.[0-5])"))
             for priority, confidence, form in STATEMENTS:
                 whole = form.format(label=re.escape(label), name=name)
                 key = SPDX if form.startswith(SPDX) else UNDER if form.startswith(r"licensed\s") else keyword
@@ -166,7 +188,7 @@ class Scanner:
     def detections(self, text: str) -> list[Found]:
         """What the signatures find in a lower-cased text, in order, without nested ones."""
         keywords = {keyword for _, keyword in self.keywords.iter(" ".join(text.split()))}
-        found = [Found(*m.span(), s.label, s.priority, s.confidence)
+        found = [Found(*m.span("part" if "part" in m.re.groupindex else 0), s.label + version(m), s.priority, s.confidence)
                  for keyword in keywords for s in self.signatures[keyword]
                  for m in s.expression.finditer(text)]
         kept, reach = [], [0] * (len(STATEMENTS) + 1)  # the furthest end so far, by priority
