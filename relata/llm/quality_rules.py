@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.llm.languages import FREQUENT_WORDS
 from relata.llm.tables import read
 
-#: Frequent words of English, German, French and Spanish prose.
-STOP_WORDS = """
-the of and to in is that for it was with as on be at by this are from or an have not
-der die das und ist von den mit zu im ein eine nicht auf für als auch dem des sich
-le la les des et est un une dans que qui pour pas sur au avec du en ce
-el los las de y es una con por para se su lo del
-""".split()
+#: Frequent words of every language whose prose the rules know.
+STOP_WORDS = sorted({word for words in FREQUENT_WORDS.values() for word in words.split()})
 
 #: Measure, least and most allowed value (None: unbounded), and what a breach means.
 RULES = (
