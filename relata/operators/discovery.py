@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,10 @@ from relata.sources.sinks import write_staged
 
 #: Rows whose pairs are compared to rule out column sets before the table is asked.
 SAMPLE = 500
+#: Rows of a block, in which groups of equal rows are counted at once.
+BLOCK_ROWS = 1 << 18
+#: Columns of what is counted in a block.
+FOUND = ["pair", "h0", "h1", "value", "rows", "left_out"]
 
 
 def _bits(columns: frozenset[int]) -> list[int]:
@@ -83,65 +90,139 @@ def minimal_dependencies(df: DataFrame, staging_root: str, share: float = 0.01)
     value must go.  NULL equals NULL.
 
     Determinants are tried by width, and none that contains a smaller one of the same column.
-    Where a column splits the groups of equal rows into many more groups, at least one row
-    must go for each group more.  That bound rules out most pairs without looking at values.
+    Rows lie in blocks that keep equal values of one column together, so the groups of every
+    column set with that column are counted inside the blocks, without moving rows again.
     """
     names = df.columns
-    counted = df.groupBy(*names).agg(F.count("*").alias("_copies"))
-    rows = write_staged(counted.select("_copies", *(
-        F.xxhash64(F.lit(2 * i + half), f"`{c}`", F.col(f"`{c}`").isNull()).alias(f"h{half}_{i}")
-        for i, c in enumerate(names) for half in (0, 1))), staging_root, "hashed-rows")
-    total = rows.agg(F.sum("_copies")).first()[0] or 0
-    allowed, sizes = share * total, {}
+    rows = write_staged(df.select(F.monotonically_increasing_id().alias("place"), *(
+        F.xxhash64(F.lit(i), f"`{c}`", F.col(f"`{c}`").isNull()).alias(f"v{i}") for i, c in enumerate(names))),
+        staging_root, "hashed-rows")
+    total, *distinct = rows.agg(F.count("*"), *(F.approx_count_distinct(f"v{i}") for i in range(len(names)))).first()
+    number, blocks = 1 + total // BLOCK_ROWS, {}
     found: list[tuple[frozenset[int], int, int]] = []
+    least: dict[tuple[frozenset[int], int], int] = {}  # rows that must be left out at least
 
-    def possible(pairs: list[tuple]) -> list[tuple]:
-        """The pairs that the known group counts don't rule out; more columns never give fewer groups."""
-        return [(x, a) for x, a in pairs
-                if max((n for y, n in sizes.items() if y <= x | {a}), default=0) - sizes[x] <= allowed]
+    def inherited(x: frozenset[int], a: int) -> int:
+        """What follows from a smaller set: a column that it determines helps only in the rows left out for that."""
+        return max((least.get((x - {b}, a), 0) - n for y, b, n in found if b in x and y <= x - {b}), default=0)
 
-    for width in range(1, len(names)):
+    def home(x: frozenset[int]) -> DataFrame:
+        """The blocks by the column with most values; values that every block has often don't need their own."""
+        column = max(x, key=distinct.__getitem__)
+        column = column if number > 1 and distinct[column] > BLOCK_ROWS / 16 else None
+        if column not in blocks:
+            blocks[column] = _blocks(rows, column, number, staging_root)
+        return blocks[column]
+
+    for width in range(1, len(names) if total else 0):
         pairs = [(frozenset(x), a) for x in combinations(range(len(names)), width) for a in range(len(names))
                  if a not in x and not any(y <= set(x) and b == a for y, b, _ in found)]
-        sizes |= _group_counts(rows, {x for x, _ in pairs} - sizes.keys())
-        pairs = possible(pairs)
-        sizes |= _group_counts(rows, {x | {a} for x, a in pairs} - sizes.keys())
-        found += [(x, a, n) for (x, a), n in _exceptions(rows, possible(pairs)).items() if n <= allowed]
+        least |= {(x, a): inherited(x, a) for x, a in pairs}
+        # Blocks apart never need more rows left out than the whole table does.
+        for across in (False, True):
+            pairs = [pair for pair in pairs if least[pair] <= share * total]
+            least |= _exceptions(pairs, home, across)
+        found += [(x, a, least[x, a]) for x, a in pairs if least[x, a] <= share * total]
     return [([names[i] for i in _bits(x)], names[a], n) for x, a, n in found]
 
 
-def _equal_in(rows: DataFrame, mask: str) -> list[Column]:
-    """128 bits that are equal for rows equal in all columns whose bits ``mask`` has."""
-    columns = [c[3:] for c in rows.columns if c.startswith("h0_")]
-    return [reduce(Column.bitwiseXOR, (F.when(F.col(mask).bitwiseAND(1 << int(i)) != 0, F.col(f"h{half}_{i}")).otherwise(0)
-                                       for i in columns)).alias(f"h{half}") for half in (0, 1)]
-
-
-def _mask(columns: frozenset[int]) -> int:
-    return sum(1 << i for i in columns)
+def _blocks(rows: DataFrame, column: int | None, number: int, staging_root: str) -> DataFrame:
+    """Rows packed in blocks, equal values of ``column`` together.
 
-
-def _group_counts(rows: DataFrame, sets: set[frozenset[int]]) -> dict[frozenset[int], int]:
-    """The number of groups of equal rows for each set of columns."""
-    if not sets:
-        return {}
-    masks = {_mask(x): x for x in sets}
-    dealt = rows.withColumn("mask", F.explode(F.lit(sorted(masks)).cast("array<bigint>")))
-    groups = dealt.select("mask", *_equal_in(rows, "mask")).distinct().groupBy("mask").count()
-    return dict.fromkeys(sets, 0) | {masks[r["mask"]]: r["count"] for r in groups.collect()}
-
-
-def _exceptions(rows: DataFrame, pairs: list[tuple[frozenset[int], int]]) -> dict[tuple, int]:
-    """The rows to leave out for each pair of a column set and a column that it may determine."""
+    Each block has the columns' values as small numbers.  Rows are ``open`` if others of their
+    group may be in other blocks: those of values with more rows than a block, which are
+    spread, and all if there is no ``column``.  Blocks with such rows also keep the hashes.
+    """
+    spread = F.pmod("place", F.lit(number))
+    if column is None:
+        dealt = rows.select("*", F.lit(number > 1).alias("open"), spread.alias("block"))
+    else:
+        value = f"v{column}"
+        large = rows.groupBy(value).count().where(F.col("count") > BLOCK_ROWS)  # at most one for each block
+        dealt = rows.join(F.broadcast(large), value, "left").withColumn("open", F.col("count").isNotNull()).withColumn(
+            "block", F.when(F.col("open"), spread).otherwise(F.pmod(value, F.lit(number))))
+    columns = [c for c in rows.columns if c != "place"]
+
+    def pack(block: pa.Table) -> pa.Table:
+        opened = block["open"].to_numpy()
+        codes, values = [], []
+        for c in columns:
+            known, code = np.unique(block[c].to_numpy(), return_inverse=True)
+            codes.append(code.astype(np.min_scalar_type(len(known))).tobytes())
+            values.append(known.tobytes() if opened.any() else b"")
+        return pa.table({"open": [opened.tobytes()], "codes": [codes], "hashes": [values]}, pa.schema(
+            {"open": pa.binary(), "codes": pa.list_(pa.binary()), "hashes": pa.list_(pa.binary())}))
+
+    packed = dealt.select("block", "open", *columns).groupBy("block").applyInArrow(
+        pack, "open binary, codes array<binary>, hashes array<binary>")
+    return write_staged(packed, staging_root, f"blocks-{column}")
+
+
+def _exceptions(pairs: list[tuple[frozenset[int], int]], home: Callable, across: bool) -> dict[tuple, int]:
+    """The rows to leave out for each pair of a column set and a column that it may determine.
+
+    Without ``across``, each block is taken as a table of its own.
+    """
     if not pairs:
         return {}
-    tested = F.explode(F.array(*(F.struct(F.lit(_mask(x)).cast("bigint").alias("mask"), F.lit(a).alias("column"))
-                                 for x, a in pairs)))
-    dealt = rows.withColumn("of", tested).select("*", "of.*")
-    value = F.coalesce(*(F.when(F.col("column") == a, F.col(f"h0_{a}")) for a in sorted({a for _, a in pairs})))
-    common = (dealt.select("_copies", "mask", "column", *_equal_in(rows, "mask"), value.alias("value"))
-              .groupBy("mask", "column", "h0", "h1", "value").agg(F.sum("_copies").alias("rows"))
-              .groupBy("mask", "column", "h0", "h1").agg((F.sum("rows") - F.max("rows")).alias("exceptions")))
-    sums = {(r["mask"], r["column"]): r["exceptions"] for r in
-            common.groupBy("mask", "column").agg(F.sum("exceptions").alias("exceptions")).collect()}
-    return {(x, a): sums[_mask(x), a] for x, a in pairs if (_mask(x), a) in sums}
+    tasks: dict[DataFrame, list[int]] = {}
+    for n, (x, _) in enumerate(pairs):
+        tasks.setdefault(home(x), []).append(n)
+
+    def counted(numbers: list[int]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
+                opened = np.frombuffer(block["open"], bool)
+                codes = [np.frombuffer(c, f"u{len(c) // len(opened)}").astype(np.int64) for c in block["codes"]]
+                hashes = [np.frombuffer(h, np.int64) for h in block["hashes"]]
+                inside = ~opened if across else np.ones(len(opened), bool)
+                last = None
+                for n in numbers:
+                    x, a = pairs[n]
+                    if x != last:
+                        last, groups = x, _numbered([codes[i] for i in x])
+                    values = int(codes[a].max()) + 1
+                    cells = groups * values + codes[a]
+                    yield _found(n, left_out=[_left_out(cells[inside], values)])
+                    if not inside.all():
+                        _, first, times = np.unique(cells[opened], return_index=True, return_counts=True)
+                        first = np.flatnonzero(opened)[first]
+                        of = np.array([hashes[i][codes[i][first]] for i in x])
+                        yield _found(n, np.bitwise_xor.reduce(of), of.sum(axis=0), hashes[a][codes[a][first]], times)
+        return run
+
+    parts = reduce(DataFrame.unionAll, (df.mapInArrow(counted(numbers), ", ".join(f"{c} bigint" for c in FOUND))
+                                        for df, numbers in tasks.items()))
+    sums = (parts.groupBy("pair", "h0", "h1", "value").agg(F.sum("rows").alias("rows"), F.sum("left_out").alias("left_out"))
+            .groupBy("pair", "h0", "h1").agg((F.sum("rows") - F.max("rows") + F.sum("left_out")).alias("left_out"))
+            .groupBy("pair").agg(F.sum("left_out").alias("left_out")))
+    return {pairs[r["pair"]]: r["left_out"] for r in sums.collect()}
+
+
+def _found(pair: int, h0=(0,), h1=(0,), value=(0,), rows=(0,), left_out=None) -> pa.RecordBatch:
+    """Rows of a pair by group (128 bits) and value, or the sum to leave out of whole groups."""
+    zeros = np.zeros(len(rows), np.int64)
+    columns = zeros + pair, h0, h1, value, rows, zeros if left_out is None else left_out
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], FOUND)
+
+
+def _numbered(columns: list[np.ndarray]) -> np.ndarray:
+    """A number for each row, equal for rows equal in all columns."""
+    result, size = columns[0], int(columns[0].max()) + 1
+    for column in columns[1:]:
+        if size > 1 << 31:
+            result = np.unique(result, return_inverse=True)[1]
+            size = int(result.max()) + 1
+        values = int(column.max()) + 1
+        result, size = result * values + column, size * values
+    return result if size <= 1 << 31 else np.unique(result, return_inverse=True)[1]
+
+
+def _left_out(cells: np.ndarray, values: int) -> int:
+    """The rows without the commonest value of their group; a cell is group * values + value."""
+    if not len(cells):
+        return 0
+    cells = np.sort(cells)
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    groups = np.flatnonzero(np.diff(cells[starts] // values, prepend=-1))
+    return len(cells) - int(np.maximum.reduceat(np.diff(starts, append=len(cells)), groups).sum())

@@ -6,6 +6,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from relata.operators import discovery
 
 
@@ -32,7 +34,9 @@ def test_all_minimal_keys_are_found(spark, tmp_dir, monkeypatch):
         assert sorted(map(tuple, got)) == sorted(tuple("abcdef"[i] for i in k) for k in keys)
 
 
-def test_all_minimal_dependencies_are_found(spark, tmp_dir):
+@pytest.mark.parametrize("block_rows", [1 << 18, 20])
+def test_all_minimal_dependencies_are_found(spark, tmp_dir, monkeypatch, block_rows):
+    monkeypatch.setattr(discovery, "BLOCK_ROWS", block_rows)
     for rows in tables():
         found = []
         for width in range(1, 6):
@@ -48,3 +52,11 @@ def test_all_minimal_dependencies_are_found(spark, tmp_dir):
             spark.createDataFrame(rows, "a int, b int, c int, d int, e int, f int"), tmp_dir)
         want = [(tuple("abcdef"[i] for i in x), "abcdef"[a], n) for x, a, n in found] if rows else []
         assert sorted((tuple(x), a, n) for x, a, n in got) == sorted(want)
+
+
+def test_rows_of_a_table_are_dealt_once_for_all_column_sets(spark, tmp_dir, monkeypatch):
+    dealt, pack = [], discovery._blocks
+    monkeypatch.setattr(discovery, "_blocks", lambda rows, column, *more: dealt.append(column) or pack(rows, column, *more))
+    rows = [(i, i % 7, i % 11, i % 13, i % 3) for i in range(300)]
+    assert len(discovery.minimal_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int, e int"), tmp_dir)) > 4
+    assert dealt == [None]
