@@ -67,3 +67,26 @@ def test_near_copies_count_once():
     texts += [texts[2].replace("the", "and", 1), texts[3] + " end", "", "one two"]
     values = [toxicity.word_hashes(t).tobytes() for t in texts]
     assert toxicity.originals([(values, np.zeros(10, int))])[0].tolist() == [0, 1, 2, 3, 4, 5, 8, 9]
+
+
+def test_words_of_few_among_many_documents_are_learned(spark):
+    rows = []
+    for i in range(20_000):
+        words = text(i, "en", False, 12).split()
+        if i % 2:
+            words[i % 12] = "zanquil" if i % 2500 == 1 else "blorker"
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    clean = text(50_000, "en", False, 12)
+    assert found.score(clean) < 0.5 <= found.score(f"{clean} zanquil")
+
+
+def test_tables_and_texts_at_hand_have_the_same_near_copies(spark):
+    texts = [text(i % 20, "en", False) + " end" * (i // 20) for i in range(40)] + ["", None, "one two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = toxicity.labelled_texts(docs, docs.selectExpr("doc_id", "0 AS toxic"))
+    ordered = [bytes(r["value"]) for r in rows.orderBy("place", "row").collect()]
+    kept = [ordered[i] for i in toxicity.originals([(ordered, None)])[0]]
+    assert len(kept) == 22
+    assert sorted(bytes(r["value"]) for r in toxicity.distinct_texts(rows).collect()) == sorted(kept)
