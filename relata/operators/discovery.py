norm_key_search: column sets are compared by hashes, and most on one part of their values

Symptom: Searching the keys of a log of 1,004,902 rows shuffled 290 MB, many times the size of the table.
Evidence: Every whole row was shuffled once to drop repeated rows, and then twice over (as smallest and largest of its group) for each column set tested, although most sets fail early.
Fix: Sets are first compared on one of 64 parts of their values. Those that hold there are compared on all rows by hashes alone, which also tell repeated rows from different ones, so rows are no longer made distinct first. NULLs are counted while the rows are staged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1091 -> 316 s, shuffle 5.09 -> 0.37 GB, spill 3.38 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 906 -> 101 MB; at 6 GB of input CPU 3960 -> 791 s, shuffle 24.73 -> 2.34 GB, spill 16.33 -> 0.00 GB, read 4.50 -> 4.64 GB, longest task 152 -> 18 s, peak JVM execution memory of a task 2114 -> 336 MB; with hot keys, at 1 GB of input CPU 750 -> 166 s, shuffle 3.71 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.19 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 705 -> 0 MB.

@@ -8,13 +8,15 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from relata.sources.sinks import write_staged
 
 #: Rows whose pairs are compared to rule out column sets before the table is asked.
 SAMPLE = 500
+#: Parts of a column set's values, of which one is compared before the whole table.
+PARTS = 64
 #: Rows of a block, in which groups of equal rows are counted at once.
 BLOCK_ROWS = 1 << 18
 #: Columns of what is counted in a block.
@@ -41,39 +43,56 @@ def minimal_keys(df: DataFrame, staging_root: str) -> list[list[str]]:
     """Every minimal set of columns that identifies a row, identical rows counting as one.
 
     Two rows rule out every column set in which they agree.  A bounded sample of rows rules
-    out most sets; the smallest ones left are tested on the whole table in one job, and each
-    that fails gives two rows that rule out more.  Columns with a NULL are in no key.
+    out most sets.  Of the smallest ones left, most that fail do so in any part of their
+    values, so one part is compared first; only sets that hold there are tested on all rows.
+    Each that fails gives rows that rule out more.  Columns with a NULL are in no key.
     """
-    names = df.columns
-    rows = write_staged(df.distinct(), staging_root, "distinct-rows")
-    nulls = rows.agg(*(F.count_if(F.col(c).isNull()).alias(str(i)) for i, c in enumerate(names))).first()
-    usable = [i for i in range(len(names)) if not nulls[i]]
-    sample = [tuple(r) for r in rows.limit(SAMPLE).collect()]
+    names, nulls = df.columns, Observation()
+    rows = write_staged(df.observe(nulls, *(F.count_if(F.col(f"`{c}`").isNull()).alias(str(i)) for i, c in enumerate(names))),
+                        staging_root, "rows")
+    usable = [i for i in range(len(names)) if not nulls.get[str(i)]]
+    sample = {r[-1]: r for r in rows.select("*", _hashes(names)[0]).limit(SAMPLE).collect()}.values()
     different = {frozenset(i for i in usable if a[i] != b[i]) for a, b in combinations(sample, 2)}
+    likely: set[frozenset[int]] = set()  # sets that hold in the part compared first
     known: set[frozenset[int]] = set()
     while frozenset() not in different:
         least = [d for d in different if not any(e < d for e in different)]
         keys = _smallest_hitting(sorted(least, key=lambda d: (len(d), _bits(d))), usable)
-        unknown = [k for k in keys if k not in known]
-        if not unknown:
+        if new := [k for k in keys if k not in likely]:
+            different |= _differences(rows, new, usable, F.pmod("h1", F.lit(PARTS)) == 0)
+            likely |= {k for k in new if all(k & d for d in different)}
+        elif new := [k for k in keys if k not in known]:
+            if shared := _shared_values(rows, new):
+                different |= _differences(rows, new, usable, F.col("h1").isin(shared))
+            known |= {k for k in new if all(k & d for d in different)}
+        else:
             return [[names[i] for i in _bits(k)] for k in keys]
-        failed = _counterexamples(rows, unknown, usable)
-        known |= set(unknown) - set(failed)
-        different |= set(failed.values())
     return []
 
 
-def _counterexamples(rows: DataFrame, sets: list[frozenset[int]], usable: list[int]) -> dict:
-    """For each column set in which two rows agree, the columns in which these two differ."""
-    names = rows.columns
-    tested = F.explode(F.array(*(F.struct(F.lit(n).alias("number"), *_hashes([names[i] for i in _bits(s)]))
-                                 for n, s in enumerate(sets))))
-    groups = rows.select(F.struct(*(F.col(names[i]) for i in usable)).alias("row"), tested.alias("of")).groupBy("of").agg(
-        F.min("row").alias("a"), F.max("row").alias("b"), F.count("*").alias("rows")).where("rows > 1")
-    differ = F.array_compact(F.array(*(F.when(~F.col(f"a.`{names[i]}`").eqNullSafe(F.col(f"b.`{names[i]}`")), F.lit(i))
+def _shared(rows: DataFrame, sets: list[frozenset[int]], row: Column, part: Column) -> DataFrame:
+    """The values of each column set, as hashes, in which rows with different ``row`` agree, and two of these.
+
+    Only rows in ``part``, a condition on the hash ``h1`` of their values in the set, are compared.
+    """
+    values = F.array(*(F.struct(F.lit(n).alias("number"), *_hashes([rows.columns[i] for i in _bits(s)]))
+                       for n, s in enumerate(sets)))
+    return rows.select(row.alias("row"), F.inline(values)).where(part).groupBy("number", "h1", "h2").agg(
+        F.min("row").alias("a"), F.max("row").alias("b")).where("a != b")
+
+
+def _shared_values(rows: DataFrame, sets: list[frozenset[int]]) -> list[int]:
+    """Hashes of values in which two different rows agree: some for each column set that has any."""
+    return [r["h1"] for r in _shared(rows, sets, _hashes(rows.columns)[0], F.lit(True)).groupBy(
+        "number", F.pmod("h1", F.lit(PARTS))).agg(F.min("h1").alias("h1")).collect()]
+
+
+def _differences(rows: DataFrame, sets: list[frozenset[int]], usable: list[int], part: Column) -> set[frozenset[int]]:
+    """The columns in which rows differ that agree in a column set: for each set one difference of each width."""
+    differ = F.array_compact(F.array(*(F.when(F.col(f"a.`{rows.columns[i]}`") != F.col(f"b.`{rows.columns[i]}`"), F.lit(i))
                                        for i in usable)))
-    found = groups.groupBy("of.number").agg(F.min(differ).alias("differ")).collect()
-    return {sets[r["number"]]: frozenset(r["differ"]) for r in found}
+    return {frozenset(r["differ"]) for r in _shared(rows, sets, F.struct("*"), part).select(
+        "number", differ.alias("differ")).groupBy("number", F.size("differ")).agg(F.min("differ").alias("differ")).collect()}
 
 
 def _hashes(columns: list[str]) -> list[Column]:

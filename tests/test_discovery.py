@@ -34,6 +34,25 @@ def test_all_minimal_keys_are_found(spark, tmp_dir, monkeypatch):
         assert sorted(map(tuple, got)) == sorted(tuple("abcdef"[i] for i in k) for k in keys)
 
 
+def test_repeated_rows_with_odd_numbers_are_one_row(spark, tmp_dir):
+    rows = [(1, float("nan"), None), (1, float("nan"), None), (2, 0.0, "x"), (2, -0.0, "x")]
+    assert discovery.minimal_keys(spark.createDataFrame(rows, "a int, b double, c string"), tmp_dir) == [["a"], ["b"]]
+    rows.append((2, 0.0, "y"))  # differs only in a column with NULLs
+    assert discovery.minimal_keys(spark.createDataFrame(rows, "a int, b double, c string"), tmp_dir) == []
+
+
+def test_whole_rows_are_not_shuffled_for_keys(spark, tmp_dir, monkeypatch):
+    plans, compared, stage, shared = [], [], discovery.write_staged, discovery._shared_values
+    monkeypatch.setattr(discovery, "SAMPLE", 2)
+    monkeypatch.setattr(discovery, "write_staged", lambda df, *more: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or stage(df, *more))
+    monkeypatch.setattr(discovery, "_shared_values", lambda rows, sets: compared.extend(sets) or shared(rows, sets))
+    rows = spark.range(3000).selectExpr("id", "id % 1000 AS b", "id % 1009 AS c")
+    assert discovery.minimal_keys(rows, tmp_dir) == [["id"], ["b", "c"]]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert sorted(map(sorted, compared)) == [[0], [1, 2]]  # those that fail in one part need no look at all rows
+
+
 @pytest.mark.parametrize("block_rows", [1 << 18, 20])
 def test_all_minimal_dependencies_are_found(spark, tmp_dir, monkeypatch, block_rows):
     monkeypatch.setattr(discovery, "BLOCK_ROWS", block_rows)
