@@ -112,12 +112,17 @@ def minimal_dependencies(df: DataFrame, staging_root: str, share: float = 0.01)
     Rows lie in blocks that keep equal values of one column together, so the groups of every
     column set with that column are counted inside the blocks, without moving rows again.
     """
-    names = df.columns
+    names, seen = df.columns, Observation()
     rows = write_staged(df.select(F.monotonically_increasing_id().alias("place"), *(
-        F.xxhash64(F.lit(i), f"`{c}`", F.col(f"`{c}`").isNull()).alias(f"v{i}") for i, c in enumerate(names))),
+        F.xxhash64(F.lit(i), f"`{c}`", F.col(f"`{c}`").isNull()).alias(f"v{i}") for i, c in enumerate(names))).observe(
+        seen, F.count("*").alias("rows"), *(F.approx_count_distinct(f"v{i}").alias(str(i)) for i in range(len(names)))),
         staging_root, "hashed-rows")
-    total, *distinct = rows.agg(F.count("*"), *(F.approx_count_distinct(f"v{i}") for i in range(len(names)))).first()
+    total, distinct = seen.get["rows"], [seen.get[str(i)] for i in range(len(names))]
     number, blocks = 1 + total // BLOCK_ROWS, {}
+    # Values that every block has often don't need their own blocks.
+    many = [i for i in range(len(names)) if number > 1 and distinct[i] > BLOCK_ROWS / 16]
+    widest = max(many, key=distinct.__getitem__, default=None)
+    large = _large_values(rows, many, number)
     found: list[tuple[frozenset[int], int, int]] = []
     least: dict[tuple[frozenset[int], int], int] = {}  # rows that must be left out at least
 
@@ -125,13 +130,17 @@ def minimal_dependencies(df: DataFrame, staging_root: str, share: float = 0.01)
         """What follows from a smaller set: a column that it determines helps only in the rows left out for that."""
         return max((least.get((x - {b}, a), 0) - n for y, b, n in found if b in x and y <= x - {b}), default=0)
 
-    def home(x: frozenset[int]) -> DataFrame:
-        """The blocks by the column with most values; values that every block has often don't need their own."""
+    def home(x: frozenset[int]) -> int | None:
+        """The column by whose blocks a set is counted: its own with most values, or any if it has only few."""
         column = max(x, key=distinct.__getitem__)
-        column = column if number > 1 and distinct[column] > BLOCK_ROWS / 16 else None
+        column = column if column in many else widest
         if column not in blocks:
-            blocks[column] = _blocks(rows, column, number, staging_root)
-        return blocks[column]
+            blocks[column] = _blocks(rows, column, number, large.get(column, []), column == widest, staging_root)
+        return column
+
+    def whole(x: frozenset[int]) -> bool:
+        """Whether every group of equal rows lies in one block."""
+        return number == 1 or (home(x) in x and not large[home(x)])
 
     for width in range(1, len(names) if total else 0):
         pairs = [(frozenset(x), a) for x in combinations(range(len(names)), width) for a in range(len(names))
@@ -140,27 +149,38 @@ def minimal_dependencies(df: DataFrame, staging_root: str, share: float = 0.01)
         # Blocks apart never need more rows left out than the whole table does.
         for across in (False, True):
             pairs = [pair for pair in pairs if least[pair] <= share * total]
-            least |= _exceptions(pairs, home, across)
+            least |= _exceptions([(x, a) for x, a in pairs if not (across and whole(x))], home, blocks, across)
         found += [(x, a, least[x, a]) for x, a in pairs if least[x, a] <= share * total]
     return [([names[i] for i in _bits(x)], names[a], n) for x, a, n in found]
 
 
-def _blocks(rows: DataFrame, column: int | None, number: int, staging_root: str) -> DataFrame:
+def _large_values(rows: DataFrame, columns: list[int], number: int) -> dict[int, list[int]]:
+    """The values of each column that have more rows than a block; at most one for each of ``number`` blocks.
+
+    A sketch finds them in one pass.  It may overrate a value a little, which does no harm.
+    """
+    if not columns:
+        return {}
+    tracked = min(16 * number + 100, 1_000_000)
+    top = rows.agg(*(F.expr(f"approx_top_k(v{i}, {min(number, tracked)}, {tracked})") for i in columns)).first()
+    return {i: [v["item"] for v in values if v["count"] > BLOCK_ROWS] for i, values in zip(columns, top)}
+
+
+def _blocks(rows: DataFrame, column: int | None, number: int, large: list[int], hashed: bool, staging_root: str) -> DataFrame:
     """Rows packed in blocks, equal values of ``column`` together.
 
     Each block has the columns' values as small numbers.  Rows are ``open`` if others of their
-    group may be in other blocks: those of values with more rows than a block, which are
-    spread, and all if there is no ``column``.  Blocks with such rows also keep the hashes.
+    group may be in other blocks: those of ``large`` values, which are spread.  Blocks with
+    such rows also keep the hashes, and so do all if ``hashed``, for sets without the column.
     """
     spread = F.pmod("place", F.lit(number))
     if column is None:
         dealt = rows.select("*", F.lit(number > 1).alias("open"), spread.alias("block"))
     else:
-        value = f"v{column}"
-        large = rows.groupBy(value).count().where(F.col("count") > BLOCK_ROWS)  # at most one for each block
-        dealt = rows.join(F.broadcast(large), value, "left").withColumn("open", F.col("count").isNotNull()).withColumn(
+        value = F.col(f"v{column}")
+        dealt = rows.withColumn("open", value.isin(large)).withColumn(
             "block", F.when(F.col("open"), spread).otherwise(F.pmod(value, F.lit(number))))
-    columns = [c for c in rows.columns if c != "place"]
+    columns, keep = [c for c in rows.columns if c != "place"], hashed and number > 1
 
     def pack(block: pa.Table) -> pa.Table:
         opened = block["open"].to_numpy()
@@ -168,7 +188,7 @@ def _blocks(rows: DataFrame, column: int | None, number: int, staging_root: str)
         for c in columns:
             known, code = np.unique(block[c].to_numpy(), return_inverse=True)
             codes.append(code.astype(np.min_scalar_type(len(known))).tobytes())
-            values.append(known.tobytes() if opened.any() else b"")
+            values.append(known.tobytes() if keep or opened.any() else b"")
         return pa.table({"open": [opened.tobytes()], "codes": [codes], "hashes": [values]}, pa.schema(
             {"open": pa.binary(), "codes": pa.list_(pa.binary()), "hashes": pa.list_(pa.binary())}))
 
@@ -177,41 +197,41 @@ def _blocks(rows: DataFrame, column: int | None, number: int, staging_root: str)
     return write_staged(packed, staging_root, f"blocks-{column}")
 
 
-def _exceptions(pairs: list[tuple[frozenset[int], int]], home: Callable, across: bool) -> dict[tuple, int]:
+def _exceptions(pairs: list[tuple[frozenset[int], int]], home: Callable, blocks: dict, across: bool) -> dict[tuple, int]:
     """The rows to leave out for each pair of a column set and a column that it may determine.
 
     Without ``across``, each block is taken as a table of its own.
     """
     if not pairs:
         return {}
-    tasks: dict[DataFrame, list[int]] = {}
+    tasks: dict[int | None, list[int]] = {}
     for n, (x, _) in enumerate(pairs):
         tasks.setdefault(home(x), []).append(n)
 
-    def counted(numbers: list[int]) -> Callable:
+    def counted(column: int | None, numbers: list[int]) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
                 opened = np.frombuffer(block["open"], bool)
                 codes = [np.frombuffer(c, f"u{len(c) // len(opened)}").astype(np.int64) for c in block["codes"]]
                 hashes = [np.frombuffer(h, np.int64) for h in block["hashes"]]
-                inside = ~opened if across else np.ones(len(opened), bool)
                 last = None
                 for n in numbers:
                     x, a = pairs[n]
                     if x != last:
                         last, groups = x, _numbered([codes[i] for i in x])
+                        parted = (opened if column is None or column in x else np.ones_like(opened)) & across
                     values = int(codes[a].max()) + 1
                     cells = groups * values + codes[a]
-                    yield _found(n, left_out=[_left_out(cells[inside], values)])
-                    if not inside.all():
-                        _, first, times = np.unique(cells[opened], return_index=True, return_counts=True)
-                        first = np.flatnonzero(opened)[first]
+                    yield _found(n, left_out=[_left_out(cells[~parted], values)])
+                    if parted.any():
+                        _, first, times = np.unique(cells[parted], return_index=True, return_counts=True)
+                        first = np.flatnonzero(parted)[first]
                         of = np.array([hashes[i][codes[i][first]] for i in x])
                         yield _found(n, np.bitwise_xor.reduce(of), of.sum(axis=0), hashes[a][codes[a][first]], times)
         return run
 
-    parts = reduce(DataFrame.unionAll, (df.mapInArrow(counted(numbers), ", ".join(f"{c} bigint" for c in FOUND))
-                                        for df, numbers in tasks.items()))
+    parts = reduce(DataFrame.unionAll, (blocks[column].mapInArrow(
+        counted(column, numbers), ", ".join(f"{c} bigint" for c in FOUND)) for column, numbers in tasks.items()))
     sums = (parts.groupBy("pair", "h0", "h1", "value").agg(F.sum("rows").alias("rows"), F.sum("left_out").alias("left_out"))
             .groupBy("pair", "h0", "h1").agg((F.sum("rows") - F.max("rows") + F.sum("left_out")).alias("left_out"))
             .groupBy("pair").agg(F.sum("left_out").alias("left_out")))

@@ -79,3 +79,16 @@ def test_rows_of_a_table_are_dealt_once_for_all_column_sets(spark, tmp_dir, monk
     rows = [(i, i % 7, i % 11, i % 13, i % 3) for i in range(300)]
     assert len(discovery.minimal_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int, e int"), tmp_dir)) > 4
     assert dealt == [None]
+
+
+def test_sets_of_columns_with_few_values_need_no_blocks_of_their_own(spark, tmp_dir, monkeypatch):
+    dealt, across, pack, count = [], [], discovery._blocks, discovery._exceptions
+    monkeypatch.setattr(discovery, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(discovery, "_blocks", lambda rows, column, *more: dealt.append(column) or pack(rows, column, *more))
+    monkeypatch.setattr(discovery, "_exceptions", lambda pairs, *more: across.extend(
+        pairs if more[-1] else []) or count(pairs, *more))
+    rows = [(i, i % 2, i % 4, i % 3) for i in range(300)]
+    found = discovery.minimal_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int"), tmp_dir)
+    assert found == [(["a"], "b", 0), (["a"], "c", 0), (["a"], "d", 0), (["c"], "b", 0)]
+    assert dealt == [0]
+    assert across == [(frozenset([2]), 1)]  # groups that lie in one block are not counted again
